@@ -110,6 +110,11 @@ def scan_file_sample(spark: SparkSession, root: str, n: int = 50, mode: str = "P
     return spark.read.schema(SONG_SCHEMA).option("mode", mode).json(paths)
 
 
+def _with_corrupt_column(schema: T.StructType) -> T.StructType:
+    """A copy of ``schema`` with the column that keeps the text of a malformed record."""
+    return T.StructType([*schema.fields, T.StructField(_CORRUPT, T.StringType())])
+
+
 def _lenient(schema: T.StructType) -> T.StructType:
     """The same field names, all as text: parses any JSON object, so its failure means the
     line is not one JSON object at all."""
@@ -118,8 +123,8 @@ def _lenient(schema: T.StructType) -> T.StructType:
 
 def _classify(body: Column, schema: T.StructType) -> Column:
     """NULL for a good line; 'not_json' or 'bad_type' for a bad one."""
-    typed = schema.add(T.StructField(_CORRUPT, T.StringType()))
-    loose = _lenient(schema).add(T.StructField(_CORRUPT, T.StringType()))
+    typed = _with_corrupt_column(schema)
+    loose = _with_corrupt_column(_lenient(schema))
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     typed_bad = F.from_json(body, typed, opts)[_CORRUPT].isNotNull()
     loose_parsed = F.from_json(body, loose, opts)
@@ -131,7 +136,7 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the scanned files with its 1-based line number: ``file_path, line_no,
     body``. Each file is read whole by one task (line numbers need the file's start), so
     this suits landing files of ordinary size; the record scans above split large files."""
-    files = _reader(spark, {"wholetext": "true"}).text(folder).select(
+    files = _reader(spark).text(folder, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"), "value"
     )
     lines = files.select("file_path", F.posexplode(F.split("value", "\r?\n", -1)).alias("i", "body"))
@@ -154,3 +159,21 @@ def corrupt_records(spark: SparkSession, root: str) -> DataFrame:
     return bad.select(
         relative_path(F.col("file_path"), root).alias("path"), "line_no", "reason", "body"
     )
+
+
+def quarantine_corrupt_records(
+    spark: SparkSession, root: str, quarantine_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write the lines that cannot be loaded to a quarantine table at ``quarantine_path``
+    and return the catalog and log records of every other line, parsed as usual."""
+    corrupt_records(spark, root).write.mode("overwrite").parquet(quarantine_path)
+    good = []
+    for dataset, schema in ((SONG_DIR, SONG_SCHEMA), (LOG_DIR, LOG_SCHEMA)):
+        with_flag = _with_corrupt_column(schema)
+        rows = (
+            _reader(spark, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+            .schema(with_flag)
+            .json(dataset_path(root, dataset))
+        )
+        good.append(rows.where(F.col(_CORRUPT).isNull()).drop(_CORRUPT))
+    return good[0], good[1]

@@ -1,0 +1,33 @@
+"""Star-schema tables against their reference SQL, at two scales and on the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import assert_same
+from songlake.plans import star
+from songlake.sqlref import reference_sql
+
+STAR_QUERIES = [
+    "songs_dimension",
+    "artists_dimension",
+    "users_dimension",
+    "staged_plays",
+    "song_lookup",
+    "songplays_fact",
+    "time_dimension",
+    "time_unique",
+    "songplays_column_match",
+    "users_unique_by_id",
+    "songs_unique_by_id",
+    "artists_unique_by_id",
+    "shared_match_keys",
+]
+
+
+@pytest.mark.parametrize("name", STAR_QUERIES)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_star_matches_reference(spark, data_root, name, scale):
+    data_dir = str(data_root / scale)
+    df = getattr(star, f"{name}_job")(spark, data_dir)
+    assert_same(df, reference_sql(name), data_dir)
