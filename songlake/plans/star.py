@@ -21,6 +21,7 @@ from songlake.functions import (
     match_key,
 )
 from songlake.operators import asc_nulls_last, desc_nulls_last, first_per_key, row_fingerprint
+from songlake.sources.tables import read_inputs
 from songlake.schemas import (
     ARTISTS_COLUMNS,
     DOCUMENTED_NAMES,
@@ -252,14 +253,6 @@ def shared_match_keys(lookup: DataFrame) -> DataFrame:
 # DataFrame; nothing is computed until the caller acts on it.
 
 
-def _inputs(spark, data_dir: str):
-    from songlake.sources.tables import read_listen_events, read_song_catalog
-    from songlake.session import use_utc
-
-    use_utc(spark)
-    return read_listen_events(spark, data_dir), read_song_catalog(spark, data_dir)
-
-
 def build_lookup(song_raw: DataFrame) -> DataFrame:
     """The song lookup straight from raw catalog records (songs and artists first)."""
     return song_lookup(songs_dimension(song_raw), artists_dimension(song_raw))
@@ -272,32 +265,32 @@ def build_fact(log_raw: DataFrame, song_raw: DataFrame) -> DataFrame:
 
 def songs_dimension_job(spark, data_dir: str) -> DataFrame:
     """Songs dimension of the catalog table."""
-    return songs_dimension(_inputs(spark, data_dir)[1])
+    return songs_dimension(read_inputs(spark, data_dir)[1])
 
 
 def artists_dimension_job(spark, data_dir: str) -> DataFrame:
     """Artists dimension of the catalog table."""
-    return artists_dimension(_inputs(spark, data_dir)[1])
+    return artists_dimension(read_inputs(spark, data_dir)[1])
 
 
 def users_dimension_job(spark, data_dir: str) -> DataFrame:
     """Users dimension of the activity log."""
-    return users_dimension(_inputs(spark, data_dir)[0])
+    return users_dimension(read_inputs(spark, data_dir)[0])
 
 
 def staged_plays_job(spark, data_dir: str) -> DataFrame:
     """Plays staged for matching."""
-    return staged_plays(_inputs(spark, data_dir)[0])
+    return staged_plays(read_inputs(spark, data_dir)[0])
 
 
 def song_lookup_job(spark, data_dir: str) -> DataFrame:
     """Catalog lookup for matching."""
-    return build_lookup(_inputs(spark, data_dir)[1])
+    return build_lookup(read_inputs(spark, data_dir)[1])
 
 
 def songplays_fact_job(spark, data_dir: str) -> DataFrame:
     """Songplays fact table."""
-    log_raw, song_raw = _inputs(spark, data_dir)
+    log_raw, song_raw = read_inputs(spark, data_dir)
     return build_fact(log_raw, song_raw)
 
 
@@ -318,33 +311,33 @@ def songplays_with_id_job(spark, data_dir: str) -> DataFrame:
 
 def songplays_column_match_job(spark, data_dir: str) -> DataFrame:
     """Songplays fact matched field by field."""
-    log_raw, song_raw = _inputs(spark, data_dir)
+    log_raw, song_raw = read_inputs(spark, data_dir)
     return songplays_column_match(staged_plays(log_raw), build_lookup(song_raw))
 
 
 def users_unique_by_id_job(spark, data_dir: str) -> DataFrame:
     """Users keyed by user id alone."""
-    return users_unique_by_id(_inputs(spark, data_dir)[0])
+    return users_unique_by_id(read_inputs(spark, data_dir)[0])
 
 
 def songs_unique_by_id_job(spark, data_dir: str) -> DataFrame:
     """Songs keyed by song id alone."""
-    return songs_unique_by_id(songs_dimension(_inputs(spark, data_dir)[1]))
+    return songs_unique_by_id(songs_dimension(read_inputs(spark, data_dir)[1]))
 
 
 def artists_unique_by_id_job(spark, data_dir: str) -> DataFrame:
     """Artists keyed by artist id alone."""
-    return artists_unique_by_id(artists_dimension(_inputs(spark, data_dir)[1]))
+    return artists_unique_by_id(artists_dimension(read_inputs(spark, data_dir)[1]))
 
 
 def shared_match_keys_job(spark, data_dir: str) -> DataFrame:
     """Match keys that point at several song ids."""
-    return shared_match_keys(build_lookup(_inputs(spark, data_dir)[1]))
+    return shared_match_keys(build_lookup(read_inputs(spark, data_dir)[1]))
 
 
 def documented_column_names_job(spark, data_dir: str) -> DataFrame:
     """Column names and positions of users, artists and time under their documented names."""
-    log_raw, song_raw = _inputs(spark, data_dir)
+    log_raw, song_raw = read_inputs(spark, data_dir)
     tables = {
         "users": users_dimension(log_raw),
         "artists": artists_dimension(song_raw),
@@ -365,4 +358,4 @@ def preview_rows(log_raw: DataFrame, n: int = 1) -> DataFrame:
 
 def preview_rows_job(spark, data_dir: str) -> DataFrame:
     """One row of the raw activity log."""
-    return preview_rows(_inputs(spark, data_dir)[0], 1)
+    return preview_rows(read_inputs(spark, data_dir)[0], 1)

@@ -29,3 +29,11 @@ def read_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of files that landed in the input folders: ``path, line_no, body``."""
     return read_table(spark, data_dir, "landing_files")
+
+
+def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The activity log and the song catalog under ``data_dir``, with the session in UTC."""
+    from songlake.session import use_utc
+
+    use_utc(spark)
+    return read_listen_events(spark, data_dir), read_song_catalog(spark, data_dir)
