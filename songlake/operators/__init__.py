@@ -8,7 +8,15 @@ from songlake.operators.dedup import (
     occurrence_counts,
 )
 from songlake.operators.keys import row_fingerprint
-from songlake.operators.sequence import day_bucket, hour_bucket, prefix_sums, with_next, with_position
+from songlake.operators.sequence import (
+    day_bucket,
+    hour_bucket,
+    merge_gaps,
+    prefix_max,
+    prefix_sums,
+    with_next,
+    with_position,
+)
 from songlake.operators.topk import top_k
 
 __all__ = [
@@ -18,7 +26,9 @@ __all__ = [
     "distinct_rows",
     "first_per_key",
     "hour_bucket",
+    "merge_gaps",
     "occurrence_counts",
+    "prefix_max",
     "prefix_sums",
     "row_fingerprint",
     "top_k",
