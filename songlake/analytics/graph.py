@@ -39,7 +39,7 @@ def transition_edges(fact: DataFrame) -> DataFrame:
 
 
 def artist_influence_rank(
-    fact: DataFrame, damping: float = DAMPING, tolerance: float = 1e-7, max_steps: int = 500
+    fact: DataFrame, damping: float = DAMPING, tolerance: float = 2e-7, max_steps: int = 500
 ) -> DataFrame:
     """Stationary score of every artist of the session graph, with rank 1 the highest score
     (ties by artist_id). Scores sum to 1 and are within ``tolerance`` of the exact vector:
@@ -67,7 +67,8 @@ def artist_influence_rank(
         ).checkpoint()
         # Mass not passed along edges (teleport and artists without out-edges) is spread evenly.
         spread = (1.0 - moved.agg(F.sum("x")).first()[0]) / n
-        new_ranks = moved.select("node", (F.col("x") + F.lit(spread)).alias("r")).checkpoint()
+        # A projection of the checkpointed step: its plan stays one step deep.
+        new_ranks = moved.select("node", (F.col("x") + F.lit(spread)).alias("r"))
         change = new_ranks.join(ranks.withColumnRenamed("r", "old"), "node").agg(
             F.sum(F.abs(F.col("r") - F.col("old")))
         ).first()[0]

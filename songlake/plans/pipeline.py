@@ -2,8 +2,8 @@
 
 Each stage parses its JSON exactly once. The parsed rows are staged as Parquet in the shared
 scratch folder (``spark.checkpoint.dir``), which cuts lineage and lets every table of the
-stage read only the columns it needs; input row counts are taken with ``observe`` during
-that one pass instead of extra count jobs. A stage checks its input before touching any
+stage read only the columns it needs; input row counts come from the staged files' footers,
+so counting costs no extra pass over the JSON. A stage checks its input before touching any
 output table, so an empty or missing input never replaces good tables with empty ones.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import shutil
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlake.plans import star
@@ -29,13 +29,12 @@ class EmptyInputError(ValueError):
 
 
 def _stage(df: DataFrame, name: str, spark: SparkSession) -> tuple[DataFrame, int, str]:
-    """Write ``df`` once to a fresh scratch folder, counting its rows on the way; return the
-    staged rows read back, the count and the folder."""
+    """Write ``df`` once to a fresh scratch folder; return the staged rows read back, their
+    number (from the Parquet footers) and the folder."""
     path = scratch_path(spark, name)
-    obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    rows = int(obs.get["rows"])
-    return spark.read.schema(df.schema).parquet(path), rows, path
+    df.write.mode("overwrite").parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    return staged, staged.count(), path
 
 
 def _drop_scratch(path: str) -> None:
@@ -125,8 +124,9 @@ def _users_state(plays: DataFrame) -> DataFrame:
 
 
 def _log_staging(log_raw: DataFrame) -> DataFrame:
-    """Plays with the columns users and songplays need (the log's play filter applied)."""
-    return star.song_plays(log_raw).select(
+    """Every log row with the columns users and songplays need; the builders apply the play
+    filter, which the staged Parquet answers from its column statistics."""
+    return log_raw.select(
         "page", "userId", "firstName", "lastName", "gender", "level", "ts", "sessionId", "location",
         "userAgent", "song", "artist", "length",
     )
@@ -141,10 +141,8 @@ def build_log_tables(
     allow_empty: bool = False,
 ) -> list[tuple[str, int]]:
     """Build users, songplays and time from parsed log records and write them."""
-    obs = Observation("log_raw")
-    counted = log_raw.observe(obs, F.count(F.lit(1)).alias("rows"))
-    plays, _, scratch = _stage(_log_staging(counted), "log-stage", spark)
-    raw_rows = int(obs.get["rows"])
+    staged, raw_rows, scratch = _stage(_log_staging(log_raw), "log-stage", spark)
+    plays = star.song_plays(staged)
     try:
         if raw_rows == 0 and not allow_empty:
             raise EmptyInputError("the activity log input holds no records")
@@ -224,7 +222,8 @@ def merge_log_batch(spark: SparkSession, batch_root: str, output_root: str) -> D
     root = output_root.rstrip("/")
     songs = read_back(spark, root, "songs")
     artists = read_back(spark, root, "artists")
-    plays, _, scratch = _stage(_log_staging(scan_log_json(spark, batch_root)), "merge-batch", spark)
+    staged, _, scratch = _stage(_log_staging(scan_log_json(spark, batch_root)), "merge-batch", spark)
+    plays = star.song_plays(staged)
     staged_paths = [scratch]
     try:
         # Users: previous state and the batch's latest per identity, best of both.

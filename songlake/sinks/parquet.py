@@ -27,13 +27,17 @@ def cluster_by_partition(df: DataFrame, cols: Sequence[str], one_file_per_folder
 
     With ``one_file_per_folder`` every partition value goes to a single task
     (``repartition``), so each folder holds one file; that task holds the whole value, which
-    is the price of the layout. Otherwise a ``rebalance`` keeps values together but lets
-    adaptive execution split an oversized value over several tasks and files.
+    is the price of the layout. The number of tasks is given explicitly (the session's
+    shuffle partitions) so that adaptive execution does not merge small values into one task
+    that would then write every folder in turn. Otherwise a ``rebalance`` keeps values
+    together but lets adaptive execution split an oversized value over several tasks and
+    files.
     """
     if not cols:
         return df
     if one_file_per_folder:
-        return df.repartition(*cols)
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        return df.repartition(tasks, *cols)
     return df.hint("rebalance", *cols)
 
 

@@ -165,15 +165,15 @@ def quarantine_corrupt_records(
     spark: SparkSession, root: str, quarantine_path: str
 ) -> tuple[DataFrame, DataFrame]:
     """Write the lines that cannot be loaded to a quarantine table at ``quarantine_path``
-    and return the catalog and log records of every other line, parsed as usual."""
+    and return the catalog and log records of every other line.
+
+    Good lines are found by the same check over every field (not only the fields a later
+    query selects), read line by line with splittable scans, and parsed with the fixed
+    schema."""
     corrupt_records(spark, root).write.mode("overwrite").parquet(quarantine_path)
     good = []
     for dataset, schema in ((SONG_DIR, SONG_SCHEMA), (LOG_DIR, LOG_SCHEMA)):
-        with_flag = _with_corrupt_column(schema)
-        rows = (
-            _reader(spark, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-            .schema(with_flag)
-            .json(dataset_path(root, dataset))
-        )
-        good.append(rows.where(F.col(_CORRUPT).isNull()).drop(_CORRUPT))
+        lines = scan_lines(spark, dataset_path(root, dataset)).where(F.col("value").rlike("\\S"))
+        ok = lines.where(_classify(F.col("value"), schema).isNull())
+        good.append(ok.select(F.from_json("value", schema).alias("r")).select("r.*"))
     return good[0], good[1]
