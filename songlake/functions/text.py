@@ -28,8 +28,9 @@ def double_text(value: Column | str) -> Column:
     unsigned = F.regexp_replace(text, "^-", "")
     mantissa = F.split_part(unsigned, F.lit("E"), F.lit(1))
     exponent = F.split_part(unsigned, F.lit("E"), F.lit(2)).cast("int")
-    # The mantissa is d.ddd; after removing the point, `point` digits go before it.
-    digits = F.regexp_replace(mantissa, "\\.", "")
+    # The mantissa is d.ddd (1.0 for a power of ten); its significant digits, without the
+    # point and without trailing zeros, are placed so that `point` digits come before it.
+    digits = F.regexp_replace(F.regexp_replace(mantissa, "\\.", ""), "(?<=.)0+$", "")
     n_digits = F.length(digits)
     point = exponent + F.lit(1)
     large = F.when(
