@@ -218,3 +218,9 @@ def unmatched_song_report_job(spark, data_dir: str) -> DataFrame:
 def songs_played_together_job(spark, data_dir: str) -> DataFrame:
     """The hundred song pairs most often played in one session."""
     return songs_played_together(_fact(spark, data_dir))
+
+
+def plays_by_hour_weekday_joined_job(spark, data_dir: str) -> DataFrame:
+    """Plays per weekday and hour as a join of the fact with the unique time dimension."""
+    fact = _fact(spark, data_dir)
+    return plays_by_hour_weekday_joined(fact, star.time_unique(fact))

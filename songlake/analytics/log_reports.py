@@ -423,3 +423,8 @@ def approx_top_songs_job(spark, data_dir: str) -> DataFrame:
 def plays_sample_by_level_job(spark, data_dir: str) -> DataFrame:
     """Stratified sample of plays by level."""
     return plays_sample_by_level(_log(spark, data_dir))
+
+
+def failing_plays_job(spark, data_dir: str) -> DataFrame:
+    """Plays that break a validation rule, with the rules they break."""
+    return failing_plays(_log(spark, data_dir))

@@ -204,3 +204,10 @@ def gap_sessions(log: DataFrame) -> DataFrame:
         "actions",
         "plays",
     )
+
+
+def gap_sessions_job(spark, data_dir: str) -> DataFrame:
+    """Inactivity-gap sessions over the whole activity log, computed in one batch."""
+    from songlake.sources.tables import read_inputs
+
+    return gap_sessions(read_inputs(spark, data_dir)[0])
