@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songlake.functions import epoch_ms_to_timestamp, is_known_user, is_play
-from songlake.operators import day_bucket, first_per_key, hour_bucket, with_next, with_position
+from songlake.operators import first_per_key, hour_bucket, with_next, with_position
 from songlake.schemas import LOG_COLUMNS
 from songlake.sources.tables import read_inputs
 
@@ -25,7 +25,7 @@ def _level_runs(log: DataFrame) -> DataFrame:
     ts) where the level differs from the previous play's. Columns: userId, pos, ts, level,
     prev_level (NULL for the user's first play)."""
     plays = log.where(is_play() & F.col("ts").isNotNull() & (F.col("userId") != "")).select("userId", "ts", "level")
-    ordered = with_position(plays, ["userId"], [F.col("ts"), F.col("level")], day_bucket("ts"))
+    ordered = with_position(plays, ["userId"], [F.col("ts"), F.col("level")], hour_bucket("ts"))
     with_prev = with_next(ordered, ["userId"], "pos", ["level"], prefix="prev_", offset=-1)
     return with_prev.where(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level")))
 
@@ -36,7 +36,7 @@ def users_level_history(log: DataFrame) -> DataFrame:
     plays = log.where(is_play() & F.col("ts").isNotNull() & (F.col("userId") != ""))
     totals = plays.groupBy("userId").agg(F.count(F.lit(1)).alias("_total"))
     starts = _level_runs(log).select("userId", "pos", "ts", "level")
-    numbered = with_position(starts, ["userId"], [F.col("pos")], day_bucket("ts"), name="run")
+    numbered = with_position(starts, ["userId"], [F.col("pos")], hour_bucket("ts"), name="run")
     runs = with_next(numbered, ["userId"], "run", ["pos", "ts"])
     runs = runs.join(totals, "userId")
     return runs.select(

@@ -14,8 +14,10 @@ import shutil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songlake.functions import level_rank
+from songlake.operators import desc_nulls_last, first_per_key
 from songlake.plans import star
-from songlake.schemas import FACT_TUPLE, SONGPLAYS_COLUMNS, USER_IDENTITY
+from songlake.schemas import FACT_TUPLE, SONGPLAYS_COLUMNS, SONGS_SCHEMA, USER_IDENTITY
 from songlake.session import local_path, scratch_path, use_utc
 from songlake.sinks.parquet import read_back, table_path, write_parquet
 from songlake.sources.json_scan import scan_file_sample, scan_log_json, scan_song_json
@@ -62,10 +64,14 @@ def build_catalog_tables(
     output_root: str,
     allow_empty: bool = False,
     songs_partition: tuple[str, ...] = ("year",),
+    one_file_per_folder: bool = True,
 ) -> tuple[list[tuple[str, int]], DataFrame, DataFrame]:
     """Build songs and artists from parsed catalog records and write them.
 
-    Returns the row counts and the two written tables, read back, for the log stage."""
+    Songs go one file per partition folder by default; with ``one_file_per_folder`` False a
+    large folder (the unknown year holds a large share of the catalog) is split over
+    several tasks and files instead of one. Returns the row counts and the two written
+    tables, read back, for the log stage."""
     staged, raw_rows, scratch = _stage(song_raw, "catalog-stage", spark)
     try:
         if raw_rows == 0 and not allow_empty:
@@ -74,7 +80,7 @@ def build_catalog_tables(
             star.songs_dimension(staged),
             table_path(output_root, "songs"),
             partition_by=songs_partition,
-            one_file_per_folder=True,
+            one_file_per_folder=one_file_per_folder,
         )
         write_parquet(star.artists_dimension(staged), table_path(output_root, "artists"))
     finally:
@@ -103,8 +109,6 @@ def trial_catalog_load(spark: SparkSession, input_root: str, output_root: str, n
     sample = scan_file_sample(spark, input_root, n)
     build_catalog_tables(spark, sample, output_root, songs_partition=("year", "artist_id"))
     path = table_path(output_root, "songs")
-    from songlake.schemas import SONGS_SCHEMA
-
     return spark.read.schema(SONGS_SCHEMA).parquet(path).select(*SONGS_SCHEMA.fieldNames())
 
 
@@ -116,9 +120,6 @@ _USERS_STATE_COLS = [*USER_IDENTITY, "ts", "level"]
 def _users_state(plays: DataFrame) -> DataFrame:
     """Per identity, the sort key and level of its latest play: the users table plus the
     ``ts`` needed to merge later batches."""
-    from songlake.functions import level_rank
-    from songlake.operators import desc_nulls_last, first_per_key
-
     order = [*desc_nulls_last("ts"), level_rank("level"), F.col("level")]
     return first_per_key(plays, USER_IDENTITY, order, ["ts", "level"]).select(*_USERS_STATE_COLS)
 
@@ -178,12 +179,16 @@ def load_activity_log(
     return _counts_frame(spark, counts)
 
 
-def refresh_star_schema(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
+def refresh_star_schema(
+    spark: SparkSession, input_root: str, output_root: str, songs_one_file_per_year: bool = True
+) -> DataFrame:
     """Full refresh: catalog stage, then log stage; returns the row count of every input and
     output table. Input and output roots are URIs (local folder, ``file://``, ``s3a://``...);
     the scheme alone chooses the storage and credentials come from the deployment."""
     use_utc(spark)
-    cat_counts, songs, artists = build_catalog_tables(spark, scan_song_json(spark, input_root), output_root)
+    cat_counts, songs, artists = build_catalog_tables(
+        spark, scan_song_json(spark, input_root), output_root, one_file_per_folder=songs_one_file_per_year
+    )
     log_counts = build_log_tables(spark, scan_log_json(spark, input_root), output_root, songs, artists)
     return _counts_frame(spark, cat_counts + log_counts)
 
