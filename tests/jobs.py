@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from songlake.analytics import catalog_reports, fact_reports, graph, log_reports, sequences
-from songlake.plans import star
+from songlake.plans import star, steps
 from songlake.streaming import log_stream
 
-MODULES = [star, catalog_reports, fact_reports, log_reports, sequences, graph, log_stream]
+MODULES = [star, steps, catalog_reports, fact_reports, log_reports, sequences, graph, log_stream]
 
 
 def job(name: str):
