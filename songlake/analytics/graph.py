@@ -3,9 +3,10 @@ which within listening sessions (PageRank with uniform teleport).
 
 The walk runs as distributed power iteration on DataFrames: each step joins the rank
 vector to the weighted edge list and sums contributions per target artist. Rank mass on
-artists without out-edges is spread uniformly. The rank table is checkpointed to the
-shared checkpoint folder every step, so the plan stays one step deep and a lost executor
-only redoes the current step.
+artists without out-edges is spread uniformly. Each step's rank table is checkpointed to
+the shared checkpoint folder (a step reads the previous ranks twice, so an unbroken plan
+would double in size every step), and one small aggregate per step yields both the change
+that decides convergence and the dangling mass the next step spreads.
 """
 
 from __future__ import annotations
@@ -55,25 +56,30 @@ def artist_influence_rank(
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     links = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
     links = links.checkpoint()
+    # Artists without out-edges hand all their mass to the uniform jump.
+    nodes = nodes.join(out_weight.select(F.col("src").alias("node"), F.lit(0).alias("_has_out")), "node", "left")
+    nodes = nodes.select("node", F.col("_has_out").isNull().cast("double").alias("dangling")).checkpoint()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("r")).checkpoint()
+    dangling_mass = nodes.agg(F.sum("dangling")).first()[0] / n
     # The L1 error after a step is at most change * d / (1 - d).
     stop = tolerance * (1 - damping) / damping
     for _ in range(max_steps):
+        # Mass that does not follow an edge (the jump, and all mass of dangling artists) is
+        # spread evenly; every artist with out-edges passes on exactly d times its rank.
+        spread = (1.0 - damping + damping * dangling_mass) / n
         flow = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("r") * F.col("p")).alias("inflow")
         )
-        moved = nodes.join(flow, "node", "left").select(
-            "node", (F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x")
+        new_ranks = nodes.join(flow, "node", "left").select(
+            "node", "dangling", (F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(spread)).alias("r")
         ).checkpoint()
-        # Mass not passed along edges (teleport and artists without out-edges) is spread evenly.
-        spread = (1.0 - moved.agg(F.sum("x")).first()[0]) / n
-        # A projection of the checkpointed step: its plan stays one step deep.
-        new_ranks = moved.select("node", (F.col("x") + F.lit(spread)).alias("r"))
-        change = new_ranks.join(ranks.withColumnRenamed("r", "old"), "node").agg(
-            F.sum(F.abs(F.col("r") - F.col("old")))
-        ).first()[0]
-        ranks = new_ranks
-        if change < stop:
+        stats = new_ranks.join(ranks.withColumnRenamed("r", "old"), "node").agg(
+            F.sum(F.abs(F.col("r") - F.col("old"))).alias("change"),
+            F.sum(F.col("r") * F.col("dangling")).alias("dangling_mass"),
+        ).first()
+        ranks = new_ranks.select("node", "r")
+        dangling_mass = stats.dangling_mass
+        if stats.change < stop:
             break
     ranked = ranks.select(F.col("node").alias("artist_id"), F.col("r").alias("score"))
     # Buckets of the score follow the rank order, so ranks are numbered per bucket and offset
