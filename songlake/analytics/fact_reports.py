@@ -140,7 +140,7 @@ def songs_played_together(fact: DataFrame, k: int = 100) -> DataFrame:
     count of its rarer song, so only songs in at least ``t`` sessions can reach a top count
     of ``t``: pairs are counted among those songs alone, and when the k-th count found is at
     least ``t`` the answer is exact. Otherwise ``t`` is lowered and the step repeats (at
-    ``t`` = 1 every song takes part). Only thresholds and counts reach the driver.
+    ``t`` = 1 every song takes part). Only thresholds and counts reach the Spark driver.
     """
     song_sessions = fact.where(F.col("song_id").isNotNull()).select("user_id", "session_id", "song_id").distinct()
     per_song = song_sessions.groupBy("song_id").agg(F.count(F.lit(1)).alias("n")).persist()

@@ -5,7 +5,7 @@ One rule decides which files are read: a file under the dataset folder whose nam
 ``_`` or ``.``. Spark's file index already skips hidden and ``_`` names; the glob filter
 keeps ``.json`` only, and recursive lookup makes ``year=2001`` an ordinary folder rather
 than a partition column. Listing is done by Spark's parallel file index, never by a loop on
-the driver.
+the Spark driver.
 
 Records are parsed with a fixed schema in PERMISSIVE mode: a field whose value does not fit
 its type becomes NULL, and a line that is not one JSON object becomes an all-NULL row.
@@ -96,7 +96,7 @@ def first_files(spark: SparkSession, folder: str, n: int) -> list[str]:
     """Paths of the ``n`` JSON files under ``folder`` that come first in path order.
 
     The choice depends on paths alone. Only paths are listed (no file content is read),
-    the top ``n`` is a distributed take-ordered, and at most ``n`` paths reach the driver.
+    the top ``n`` is a distributed take-ordered, and at most ``n`` paths reach the Spark driver.
     """
     listing = _reader(spark).format("binaryFile").load(folder).select("path")
     return [r.path for r in listing.orderBy("path").limit(n).collect()]
