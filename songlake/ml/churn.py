@@ -3,8 +3,9 @@
 Features describe each user's activity before their first cancellation step (all rows for
 users who never cancel), never the cancellation pages themselves: page shares, listening
 intensity, feedback, ads, errors, plan pages and span of activity. Users are split into
-training and held-out sets by a hash of the user id alone. Aggregation is one grouped pass
-with partial aggregation; the model is Spark ML's logistic regression, trained distributed.
+training and held-out sets by a hash of the user id alone. Each row meets its user's cutoff
+in a salted join, aggregation is one grouped pass with partial aggregation, and the model is
+Spark ML's logistic regression, trained distributed.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songlake.functions import epoch_ms_to_timestamp, is_known_user
+from songlake.operators import salted_join
 from songlake.sources.tables import read_inputs
 
 CANCEL_PAGES = ["Cancel", "Cancellation Confirmation"]
@@ -42,7 +44,8 @@ def churn_features(log: DataFrame) -> DataFrame:
         F.min(F.when(F.col("page").isin(CANCEL_PAGES), F.col("ts"))).alias("cutoff"),
         F.max((F.col("page") == "Cancellation Confirmation").cast("int")).alias("label"),
     )
-    before = rows.join(cutoff, "userId").where(
+    # One row per user on the right; the busiest account is spread over salted partitions.
+    before = salted_join(rows, cutoff.select("userId", "cutoff"), ["userId"]).where(
         (F.col("cutoff").isNull() | (F.col("ts") < F.col("cutoff"))) & ~F.col("page").isin(CANCEL_PAGES)
     )
     page_counts = [F.count_if(F.col("page") == p).alias(f"n_{i}") for i, p in enumerate(FEATURE_PAGES)]

@@ -6,6 +6,7 @@ from songlake.operators.dedup import (
     distinct_rows,
     first_per_key,
     occurrence_counts,
+    salted_join,
 )
 from songlake.operators.keys import row_fingerprint
 from songlake.operators.sequence import (
@@ -31,6 +32,7 @@ __all__ = [
     "prefix_max",
     "prefix_sums",
     "row_fingerprint",
+    "salted_join",
     "top_k",
     "with_next",
     "with_position",

@@ -57,3 +57,18 @@ def first_per_key(
 def occurrence_counts(df: DataFrame, name: str = "copies") -> DataFrame:
     """One row per distinct row of ``df`` with how often it occurs."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
+
+
+def salted_join(
+    big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner", salts: int = 32
+) -> DataFrame:
+    """Equi-join a large table to a table with at most a few rows per key, spreading each
+    key of the large side over ``salts`` shuffle partitions.
+
+    Every large-side row gets a salt from a hash of the whole row; each small-side row is
+    repeated once per salt. A key that holds a third of the large side is then split over
+    ``salts`` tasks, while the small side grows only ``salts`` times. ``how`` is 'inner' or
+    'left' (large side kept)."""
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
+    return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")

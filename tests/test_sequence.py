@@ -60,3 +60,17 @@ def test_merge_gaps_matches_sorted_walk(spark):
             count += 1
         expected.append((k, start, prev, count))
     assert got == sorted(expected)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from songlake.operators import salted_join
+
+    rows = _rows(seed=4, n=3000)
+    big = spark.createDataFrame(rows, "k string, ts long, id long")
+    small = spark.createDataFrame([(f"k{i}", i) for i in range(20)] + [("hot", 99)], "k string, v long")
+    for how in ("inner", "left"):
+        plain = big.join(small, "k", how)
+        salted = salted_join(big, small, ["k"], how)
+        assert sorted(salted.columns) == sorted(plain.columns)
+        assert plain.exceptAll(salted.select(*plain.columns)).count() == 0
+        assert salted.select(*plain.columns).exceptAll(plain).count() == 0
