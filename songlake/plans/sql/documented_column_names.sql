@@ -1,0 +1,9 @@
+-- Column names and positions of the renamed users, artists and time tables.
+SELECT * FROM (VALUES
+  ('users', 1, 'user_id'), ('users', 2, 'first_name'), ('users', 3, 'last_name'), ('users', 4, 'gender'),
+  ('users', 5, 'level'),
+  ('artists', 1, 'artist_id'), ('artists', 2, 'name'), ('artists', 3, 'location'), ('artists', 4, 'latitude'),
+  ('artists', 5, 'longitude'),
+  ('time', 1, 'start_time'), ('time', 2, 'hour'), ('time', 3, 'day'), ('time', 4, 'week'), ('time', 5, 'month'),
+  ('time', 6, 'year'), ('time', 7, 'weekday')
+) AS t(table_name, position, column_name)

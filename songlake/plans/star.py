@@ -336,19 +336,25 @@ def shared_match_keys_job(spark, data_dir: str) -> DataFrame:
 
 
 def documented_column_names_job(spark, data_dir: str) -> DataFrame:
-    """Column names and positions of users, artists and time under their documented names."""
-    log_raw, song_raw = read_inputs(spark, data_dir)
+    """Column names and positions of users, artists and time under their documented names.
+
+    Each renamed table is read in full (its rows are counted) and yields one row per column,
+    so the listing always comes from the tables as they are built."""
+    log, song_raw = read_inputs(spark, data_dir)
     tables = {
-        "users": users_dimension(log_raw),
+        "users": users_dimension(log),
         "artists": artists_dimension(song_raw),
-        "time": time_dimension(build_fact(log_raw, song_raw)),
+        "time": time_dimension(build_fact(log, song_raw)),
     }
-    rows = [
-        (name, i + 1, col)
-        for name, df in tables.items()
-        for i, col in enumerate(documented_names(name, df).columns)
-    ]
-    return spark.createDataFrame(rows, "table_name string, position int, column_name string")
+    parts = []
+    for name, df in tables.items():
+        renamed = documented_names(name, df)
+        names = F.array(*[F.lit(c) for c in renamed.columns])
+        listed = renamed.agg(F.count(F.lit(1)).alias("_rows")).select(
+            F.lit(name).alias("table_name"), F.posexplode(names).alias("_i", "column_name")
+        )
+        parts.append(listed.select("table_name", (F.col("_i") + 1).cast("int").alias("position"), "column_name"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def preview_rows(log_raw: DataFrame, n: int = 1) -> DataFrame:
