@@ -100,6 +100,11 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * _power(_UNSTEP, len(codes) + 1)[starts] + (ends - starts).astype(np.uint64))
 
 
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """A random 64-bit code for each byte."""
+    return _BYTE_CODES[data]
+
+
 def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
     """A 64-bit hash of each word's bytes."""
     return span_hashes(_BYTE_CODES[data], words.starts, words.ends)
