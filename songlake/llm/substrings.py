@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from songlake.llm.exchange import QUESTION, answer, answers_of, in_blocks, shelve
 from songlake.llm.textblocks import blocks, find_words, span_hashes, word_hashes
@@ -97,7 +98,7 @@ class BlockWords:
             at += words.first[-1]
 
 
-def remove_repeats(docs: DataFrame, columns: list[str], schema: str, result: Callable[[pa.Table, list], pa.Table]) -> DataFrame:
+def remove_repeats(docs: DataFrame, columns: list[str], schema: str | StructType, result: Callable[[pa.Table, list], pa.Table]) -> DataFrame:
     """``result`` of each block's documents and what ``BlockWords.kept_texts`` says of them."""
     texts, shelves = in_blocks(docs, *columns)
 
@@ -137,6 +138,20 @@ def remove_repeats(docs: DataFrame, columns: list[str], schema: str, result: Cal
     return by_block.cogroup(level_1.union(level_2).groupBy("block")).applyInArrow(last_level, schema)
 
 
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages taken out of ``text``. Texts that lose nothing stay as
+    they are; in the others one space stands between words."""
+
+    def texts(table: pa.Table, kept: list) -> pa.Table:
+        cut = [left.decode() if removed else text for (_, removed, left), text in zip(kept, table["text"].to_pylist())]
+        return pa.table([table["row"], pa.array(cut, pa.string())], ["row", "kept"])
+
+    whole = docs.select(F.col("doc_id").cast("long"), "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+    schema = StructType([StructField("row", whole.schema["row"].dataType), StructField("kept", StringType())])
+    cut = remove_repeats(whole, ["doc_id", "text", "row"], schema, texts)
+    return cut.select(*(F.col("kept").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+
+
 def repeat_digests(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, n_removed, kept_sha256) of each document."""
 
