@@ -18,7 +18,9 @@ from __future__ import annotations
 import hashlib
 import mmap
 import os
+import re
 import tempfile
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -32,7 +34,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 LEXICON_WORDS = 200_000
-MEMO_WORDS = 500_000
+MEMO_WORDS = 300_000
+#: The vocabulary's split pattern, for words of lower-case printable ASCII.
+ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -116,10 +120,11 @@ class Lexicon:
         for size in numbers[1:8]:
             parts.append(numbers[at:at + size])
             at += size
-        (self.root,), self.first, self.final, self.targets, self.outputs, self.id_ends, self.ids = parts
+        (self.root,), self.first, self.final, self.targets, self.outputs, self.id_ends, ids = parts
         self.labels = at * 4
+        self.ids = self.labels - 4 * len(ids)
 
-    def get(self, word: bytes) -> tuple[int, ...] | None:
+    def get(self, word: bytes) -> bytes | None:
         state, rank, first, find, labels = self.root, 0, self.first, self.data.find, self.labels
         for at in range(len(word)):
             arc = find(word[at:at + 1], labels + first[state], labels + first[state + 1]) - labels
@@ -127,33 +132,46 @@ class Lexicon:
                 return None
             rank += self.outputs[arc]
             state = self.targets[arc]
-        return tuple(self.ids[self.id_ends[rank]:self.id_ends[rank + 1]]) if self.final[state] else None
+        return self.data[self.ids + 4 * self.id_ends[rank]:self.ids + 4 * self.id_ends[rank + 1]] if self.final[state] else None
+
+
+def as_bytes(ids: Iterable[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 class Encoder(dict):
-    """Word to token ids: a memo of the words met so far, filled from the lexicon or by merging.
-    When it holds ``MEMO_WORDS`` merged words, those are forgotten."""
+    """Word to token ids (32-bit little-endian): a memo of the words met so far, filled from the
+    lexicon or by merging. When it holds ``MEMO_WORDS`` merged words, those are forgotten."""
 
     def __init__(self, spec: str, lexicon: Lexicon | None = None):
         super().__init__()
         self.tokenizer, self.lexicon = load_tokenizer(spec), lexicon
         self.tokens = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
-        self.frequent: dict[bytes, tuple[int, ...]] = {}
-
-    def __missing__(self, word: bytes) -> tuple[int, ...]:
+        self.frequent: dict[bytes, bytes] = {}
+        self.piece = lru_cache(MEMO_WORDS)(lambda piece: as_bytes(token.id for token in self.tokenizer.model.tokenize(piece)))
+
+    def merged(self, word: str) -> bytes:
+        """The ids of a word outside the lexicon. Plain ASCII needs no normalizing but lower
+        case, so its pieces are merged directly and shared by words that differ in case or in
+        punctuation; all else takes the tokenizer's full way."""
+        if word.isascii() and word.isprintable() and "<|" not in word:
+            return b"".join(map(self.piece, ASCII_PIECES.findall(word.lower())))
+        return as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def __missing__(self, word: bytes) -> bytes:
         ids = self.lexicon.get(word) if self.lexicon else None
         if ids is not None:
             self.frequent[word] = ids
         else:
-            ids = tuple(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+            ids = self.merged(word.decode())
             if len(self) - len(self.frequent) >= MEMO_WORDS:
                 self.clear()
                 self.update(self.frequent)
         self[word] = ids
         return ids
 
-    def encode(self, text: str | None) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, (text or "").encode().split())))
+    def encode(self, text: str | None) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, (text or "").encode().split())), "<u4")
 
     def decode(self, ids: Iterable[int]) -> str:
         """The vocabulary has no decoder, so tokens are joined by a space, word ends included."""
@@ -222,7 +240,7 @@ def _encoded(docs: DataFrame, spec: str, lexicon_words: int, schema: str, result
                 part = batch.slice(at, 200)
                 rows = []
                 for text in part.column(1):
-                    ids = encoder.encode(text.as_py())
+                    ids = encoder.encode(text.as_py()).tolist()
                     rows.append(result(ids, encoder.decode(ids)))
                 yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, zip(*rows))], names)
 

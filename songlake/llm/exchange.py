@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 QUESTION = "shelf int, block int, level int, keys binary, facts binary"
 ANSWER = "shelf int, block int, level int, answers binary"
 

@@ -41,7 +41,7 @@ def cut_documents(docs: DataFrame, spec: str, capacity: int = SEQUENCE_TOKENS, p
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoder.encode(text.as_py()), END_ID], "<u4")
+                ids = np.append(encoder.encode(text.as_py()), np.uint32(END_ID)).astype("<u4", copy=False)
                 whole = len(ids) // capacity * capacity
                 starts = [*range(0, whole, capacity), *range(whole, len(ids), piece)]
                 for start, end in zip(starts, [*starts[1:], len(ids)]):
