@@ -242,9 +242,10 @@ def _encoded(docs: DataFrame, spec: str, lexicon_words: int, schema: str, result
                 for text in part.column(1):
                     ids = encoder.encode(text.as_py()).tolist()
                     rows.append(result(ids, encoder.decode(ids)))
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, zip(*rows))], names)
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, zip(*rows), kinds)], names)
 
     names = [field.split()[0] for field in schema.split(", ")]
+    kinds = [{"long": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}[field.split()[1]] for field in schema.split(", ")[1:]]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
 

@@ -23,11 +23,11 @@ QUESTION = "shelf int, block int, level int, keys binary, facts binary"
 ANSWER = "shelf int, block int, level int, answers binary"
 
 
-def in_blocks(docs: DataFrame, *columns: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """The columns of ``docs`` with a ``block`` of about ``block_bytes`` of text, each block in
+def in_blocks(docs: DataFrame, *columns: str) -> tuple[DataFrame, int]:
+    """The columns of ``docs`` with a ``block`` of about ``BLOCK_BYTES`` of text, each block in
     one partition; and the number of blocks."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = total // block_bytes + 1
+    blocks = total // BLOCK_BYTES + 1
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block")
     return docs.select(block, *columns).repartition(min(blocks, 10_000), "block"), blocks
 
@@ -46,10 +46,9 @@ def shelf_bounds(keys: np.ndarray, shelves: int) -> np.ndarray:
     return np.array([0, *np.searchsorted(keys, edges), len(keys)])
 
 
-def answer(questions: DataFrame, merge: Callable[[np.ndarray, bytes, np.ndarray], np.ndarray], summary: Callable[[np.ndarray, np.ndarray], list[int]] | None = None) -> DataFrame:
+def answer(questions: DataFrame, merge: Callable[[np.ndarray, bytes, np.ndarray], np.ndarray]) -> DataFrame:
     """Rows of ``ANSWER``: ``merge`` gets all keys that a shelf has at one level, their facts and
-    the block that each comes from, and returns an array with an answer for each. What
-    ``summary`` makes of keys and answers goes to a row of its own, with block -1."""
+    the block that each comes from, and returns an array with an answer for each."""
 
     def of_shelf(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("block")
@@ -58,11 +57,7 @@ def answer(questions: DataFrame, merge: Callable[[np.ndarray, bytes, np.ndarray]
         answers = merge(keys, b"".join(map(zlib.decompress, table["facts"].to_pylist())), np.repeat(table["block"].to_numpy(), lengths))
         ends = np.cumsum(lengths)
         parts = [zlib.compress(answers[a:b].tobytes(), 1) for a, b in zip(ends - lengths, ends)]
-        answered = table.select(["shelf", "block", "level"]).append_column("answers", pa.array(parts, pa.binary()))
-        if summary is None:
-            return answered
-        whole = answered.slice(0, 1).to_pylist()[0] | {"block": -1, "answers": np.array(summary(keys, answers), np.int64).tobytes()}
-        return pa.concat_tables([answered, pa.Table.from_pylist([whole], answered.schema)])
+        return table.select(["shelf", "block", "level"]).append_column("answers", pa.array(parts, pa.binary()))
 
     return questions.groupBy("shelf", "level").applyInArrow(of_shelf, ANSWER)
 

@@ -17,6 +17,8 @@ count again; without training texts every word is unknown, with probability 1.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +27,6 @@ from pyspark.sql import functions as F
 from songlake.llm.exchange import QUESTION, answer, answers_of, in_blocks, shelve
 from songlake.llm.language import in_fold
 from songlake.llm.textblocks import blocks, find_words, lower_ascii, mix, word_hashes
-from songlake.session import checkpoint_root
 
 SMOOTHING = 300.0
 _END = np.uint64(0x0123456789ABCDEF)
@@ -33,17 +34,33 @@ _PAIR = np.uint64(0x9E3779B97F4A7C15)
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
+def word_codes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the words of some texts at a time, ends included, and how many each text has."""
+    for part in blocks(texts):
+        part.data = lower_ascii(part.data)
+        words = find_words(part)
+        yield np.insert(word_hashes(part.data, words), words.first[1:], _END), np.diff(words.first) + 1
+
+
+def vocabulary_size(docs: DataFrame) -> tuple[int, int]:
+    """How many words the texts have, ends included, and how many distinct ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                words, counts = np.unique(np.concatenate([codes for codes, _ in word_codes(batch.column(0))]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    tokens, types = counts.agg(F.sum("n"), F.count("*")).first()
+    return tokens or 0, types
+
+
 class Path:
     """The words of a block's texts, each with the state in which it is read."""
 
     def __init__(self, table: pa.Table):
-        codes, lengths = [], []
-        for part in blocks(table["text"].combine_chunks()):
-            part.data = lower_ascii(part.data)
-            words = find_words(part)
-            codes.append(np.insert(word_hashes(part.data, words), words.first[1:], _END))
-            lengths.append(np.diff(words.first) + 1)
-        codes, self.lengths = np.concatenate(codes), np.concatenate(lengths)
+        codes, self.lengths = map(np.concatenate, zip(*word_codes(table["text"].combine_chunks())))
         states = np.concatenate([[_END], codes[:-1]])
         self.words, self.word = np.unique(codes, return_inverse=True)
         self.pairs, self.pair = np.unique(mix(states * _PAIR + codes), return_inverse=True)
@@ -56,8 +73,8 @@ class Path:
 def score_documents(docs: DataFrame, held_out: Column, smoothing: float = SMOOTHING) -> DataFrame:
     """Rows of ``SCORES``: learn from the documents that are not ``held_out`` and score all.
     ``base_score`` is that of single words with half a count added to each."""
-    checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"))
+    tokens, types = vocabulary_size(docs.where(~F.col("held_out")))
     texts, shelves = in_blocks(docs, "doc_id", "text", "held_out")
     by_block = texts.groupBy("block")
 
@@ -73,14 +90,6 @@ def score_documents(docs: DataFrame, held_out: Column, smoothing: float = SMOOTH
         _, at = np.unique(keys, return_inverse=True)
         return np.bincount(at, np.frombuffer(facts, np.int64)).astype(np.int64)[at]
 
-    def size(keys: np.ndarray, counts: np.ndarray) -> list[int]:
-        _, first = np.unique(keys, return_index=True)
-        return [int(counts[first].sum()), int((counts[first] > 0).sum())]
-
-    answered = answer(by_block.applyInArrow(ask, QUESTION), total, size).checkpoint()
-    sizes = [np.frombuffer(row[0], np.int64) for row in answered.where("block = -1 AND level = 1").select("answers").collect()]
-    tokens, types = (int(n) for n in np.sum(sizes, axis=0)) if sizes else (0, 0)
-
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         path = Path(table)
         words = answers_of(answers, 1, np.int64)
@@ -92,7 +101,8 @@ def score_documents(docs: DataFrame, held_out: Column, smoothing: float = SMOOTH
         return pa.table([table["doc_id"], table["held_out"], *map(pa.array, columns)], names)
 
     names = [field.split()[0] for field in SCORES.split(", ")]
-    return by_block.cogroup(answered.where("block >= 0").groupBy("block")).applyInArrow(score, SCORES)
+    answered = answer(by_block.applyInArrow(ask, QUESTION), total)
+    return by_block.cogroup(answered.groupBy("block")).applyInArrow(score, SCORES)
 
 
 def scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
