@@ -310,12 +310,14 @@ SAMPLE_FRACTIONS = {"free": 0.01, "paid": 0.05}
 
 def plays_sample_by_level(log: DataFrame, fractions: dict[str, float] | None = None, seed: int = 42) -> DataFrame:
     """A stratified Bernoulli sample of plays: each play row is kept on its own with its
-    level's fraction; rows of other levels are never kept."""
+    level's fraction; rows of other levels are never kept. ``log`` is a scan of files: a row's
+    place in its file and the seed decide, so the sample does not depend on how files are split."""
     fractions = fractions or SAMPLE_FRACTIONS
     frac = F.lit(0.0)
     for level, f in fractions.items():
         frac = F.when(F.col("level") == level, F.lit(f)).otherwise(frac)
-    return log.where(is_play()).where(F.rand(seed) < frac).select(*LOG_COLUMNS)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 30)) / (1 << 30)
+    return log.where(is_play()).where(drawn < frac).select(*LOG_COLUMNS)
 
 
 # --- jobs --------------------------------------------------------------------------------

@@ -9,7 +9,7 @@ output table, so an empty or missing input never replaces good tables with empty
 
 from __future__ import annotations
 
-import shutil
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,12 @@ from songlake.functions import level_rank
 from songlake.operators import desc_nulls_last, first_per_key
 from songlake.plans import star
 from songlake.schemas import FACT_TUPLE, SONGPLAYS_COLUMNS, SONGS_SCHEMA, USER_IDENTITY
-from songlake.session import local_path, scratch_path, use_utc
+from songlake.session import scratch_path, use_utc
 from songlake.sinks.parquet import read_back, table_path, write_parquet
 from songlake.sources.json_scan import scan_file_sample, scan_log_json, scan_song_json
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
-USERS_STATE_DIR = "_state/users_latest.parquet"
+USERS_STATE_DIR = "_state/users_latest"
 
 
 class EmptyInputError(ValueError):
@@ -39,12 +39,29 @@ def _stage(df: DataFrame, name: str, spark: SparkSession) -> tuple[DataFrame, in
     return staged, staged.count(), path
 
 
-def _drop_scratch(path: str) -> None:
-    """Remove a scratch folder this run created (local storage only; shared storage keeps
-    it for its own retention rules)."""
-    local = local_path(path)
-    if local is not None:
-        shutil.rmtree(local, ignore_errors=True)
+def _drop_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this run created, on whatever storage it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _refuse_empty(records: DataFrame, what: str) -> None:
+    if records.isEmpty():
+        raise EmptyInputError(f"the {what} input holds no records")
+
+
+def _write_users_state(state: DataFrame, output_root: str) -> DataFrame:
+    """Write each identity's latest play as a new generation and return it, read back. Earlier
+    generations stay, so a write that fails loses nothing."""
+    path = f"{output_root.rstrip('/')}/{USERS_STATE_DIR}/generation={time.time_ns()}"
+    write_parquet(state, path)
+    return state.sparkSession.read.schema(state.schema).parquet(path)
+
+
+def _read_users_state(spark: SparkSession, output_root: str) -> DataFrame:
+    generations = spark.read.parquet(f"{output_root.rstrip('/')}/{USERS_STATE_DIR}")
+    latest = generations.agg(F.max("generation")).first()[0]
+    return generations.where(F.col("generation") == latest).drop("generation")
 
 
 def _count(spark: SparkSession, output_root: str, table: str) -> int:
@@ -84,7 +101,7 @@ def build_catalog_tables(
         )
         write_parquet(star.artists_dimension(staged), table_path(output_root, "artists"))
     finally:
-        _drop_scratch(scratch)
+        _drop_scratch(spark, scratch)
     songs = read_back(spark, output_root, "songs")
     artists = read_back(spark, output_root, "artists")
     counts = [("song_raw", raw_rows), ("songs", songs.count()), ("artists", artists.count())]
@@ -147,16 +164,14 @@ def build_log_tables(
     try:
         if raw_rows == 0 and not allow_empty:
             raise EmptyInputError("the activity log input holds no records")
-        state = _users_state(plays)
-        write_parquet(state, f"{output_root.rstrip('/')}/{USERS_STATE_DIR}")
-        state = spark.read.parquet(f"{output_root.rstrip('/')}/{USERS_STATE_DIR}")
+        state = _write_users_state(_users_state(plays), output_root)
         write_parquet(state.select(*USER_IDENTITY, "level"), table_path(output_root, "users"))
         fact = star.songplays_fact(star.staged_plays(plays), star.song_lookup(songs, artists))
         write_parquet(fact.select(*SONGPLAYS_COLUMNS), table_path(output_root, "songplays"), ("year", "month"))
         written = read_back(spark, output_root, "songplays")
         write_parquet(star.time_dimension(written), table_path(output_root, "time"), ("year", "month"))
     finally:
-        _drop_scratch(scratch)
+        _drop_scratch(spark, scratch)
     return [
         ("log_raw", raw_rows),
         ("users", _count(spark, output_root, "users")),
@@ -184,12 +199,14 @@ def refresh_star_schema(
 ) -> DataFrame:
     """Full refresh: catalog stage, then log stage; returns the row count of every input and
     output table. Input and output roots are URIs (local folder, ``file://``, ``s3a://``...);
-    the scheme alone chooses the storage and credentials come from the deployment."""
+    the scheme alone chooses the storage and credentials come from the deployment. Both inputs
+    are looked at before the first write, so a refused run leaves all tables as they were."""
     use_utc(spark)
-    cat_counts, songs, artists = build_catalog_tables(
-        spark, scan_song_json(spark, input_root), output_root, one_file_per_folder=songs_one_file_per_year
-    )
-    log_counts = build_log_tables(spark, scan_log_json(spark, input_root), output_root, songs, artists)
+    catalog, log = scan_song_json(spark, input_root), scan_log_json(spark, input_root)
+    _refuse_empty(catalog, "catalog")
+    _refuse_empty(log, "activity log")
+    cat_counts, songs, artists = build_catalog_tables(spark, catalog, output_root, one_file_per_folder=songs_one_file_per_year)
+    log_counts = build_log_tables(spark, log, output_root, songs, artists)
     return _counts_frame(spark, cat_counts + log_counts)
 
 
@@ -220,8 +237,9 @@ def merge_log_batch(spark: SparkSession, batch_root: str, output_root: str) -> D
 
     Users are upserted on their four identity fields (the latest play overall wins, 'paid'
     on ties). Fact rows not already present are appended, with their time rows, touching only
-    the months they fall in; a repeated batch therefore changes nothing. Returns the users
-    table after the merge.
+    the months they fall in; a repeated batch therefore changes nothing. Time rows of these
+    months are written anew from the fact, so a merge that stopped anywhere is put right by
+    running it again. Returns the users table after the merge.
     """
     use_utc(spark)
     root = output_root.rstrip("/")
@@ -232,11 +250,8 @@ def merge_log_batch(spark: SparkSession, batch_root: str, output_root: str) -> D
     staged_paths = [scratch]
     try:
         # Users: previous state and the batch's latest per identity, best of both.
-        old_state = spark.read.parquet(f"{root}/{USERS_STATE_DIR}")
-        merged = _users_state(old_state.unionByName(_users_state(plays)))
-        new_state, _, state_scratch = _stage(merged, "merge-users", spark)
-        staged_paths.append(state_scratch)
-        write_parquet(new_state, f"{root}/{USERS_STATE_DIR}")
+        merged = _users_state(_read_users_state(spark, root).unionByName(_users_state(plays)))
+        new_state = _write_users_state(merged, root)
         write_parquet(new_state.select(*USER_IDENTITY, "level"), table_path(root, "users"))
 
         # Fact and time: append only rows the fact does not hold yet, in the months touched.
@@ -250,8 +265,9 @@ def merge_log_batch(spark: SparkSession, batch_root: str, output_root: str) -> D
             staged_paths.append(fresh_scratch)
             if n_fresh:
                 write_parquet(fresh, table_path(root, "songplays"), ("year", "month"), mode="append")
-                write_parquet(star.time_dimension(fresh), table_path(root, "time"), ("year", "month"), mode="append")
+            months_of_fact = read_back(spark, root, "songplays").where(_month_filter(months))
+            write_parquet(star.time_dimension(months_of_fact), table_path(root, "time"), ("year", "month"), only_these_folders=True)
     finally:
         for p in staged_paths:
-            _drop_scratch(p)
+            _drop_scratch(spark, p)
     return read_back(spark, root, "users")

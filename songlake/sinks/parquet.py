@@ -48,16 +48,19 @@ def write_parquet(
     one_file_per_folder: bool = False,
     mode: str = "overwrite",
     compression: str = GZIP,
+    only_these_folders: bool = False,
 ) -> None:
     """Write ``df`` as Parquet at ``path``, optionally partitioned into ``col=value`` folders.
 
     NULL partition values go to the ``__HIVE_DEFAULT_PARTITION__`` folder and are kept.
+    With ``only_these_folders`` an overwrite leaves partition folders alone that ``df`` has no
+    rows for.
     """
     arranged = cluster_by_partition(df, list(partition_by), one_file_per_folder)
     writer = (
         arranged.write.mode(mode)
         .option("compression", compression)
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "dynamic" if only_these_folders else "static")
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)

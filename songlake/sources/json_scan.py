@@ -2,13 +2,13 @@
 
 One rule decides which files are read: a file under the dataset folder whose name ends in
 ``.json`` (lower case), where neither the file nor any folder below the root starts with
-``_`` or ``.``. Spark's file index already skips hidden and ``_`` names; the glob filter
-keeps ``.json`` only, and recursive lookup makes ``year=2001`` an ordinary folder rather
-than a partition column. Listing is done by Spark's parallel file index, never by a loop on
-the Spark driver.
+``_`` or ``.``. Spark's file index skips most such names, and a filter on the path those it
+reads (``_year=2001``); the glob filter keeps ``.json`` only, and recursive lookup makes
+``year=2001`` an ordinary folder rather than a partition column. Listing is done by Spark's
+parallel file index, never by a loop on the Spark driver.
 
-Records are parsed with a fixed schema in PERMISSIVE mode: a field whose value does not fit
-its type becomes NULL, and a line that is not one JSON object becomes an all-NULL row.
+Records are parsed with a fixed schema: a field whose value does not fit its type becomes NULL,
+and a line that is not exactly one JSON object becomes an all-NULL row. Blank lines are skipped.
 """
 
 from __future__ import annotations
@@ -48,32 +48,52 @@ def qualified_prefix(root: str) -> str:
 def relative_path(file_path: Column, root: str) -> Column:
     """Path of a scanned file relative to the input root, ``/``-separated."""
     prefix = qualified_prefix(root) + "/"
+    file_path = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
     return F.when(
         F.startswith(file_path, F.lit(prefix)), F.substring(file_path, len(prefix) + 1, 1 << 30)
     ).otherwise(F.regexp_extract(file_path, f"(?:^|/)((?:{SONG_DIR}|{LOG_DIR})/.*)$", 1))
 
 
-def scan_json(spark: SparkSession, folder: str, schema: T.StructType, mode: str = "PERMISSIVE") -> DataFrame:
+def scan_json(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read every JSON Lines file at any depth under ``folder`` with a fixed ``schema``.
 
     Raises an error when the folder does not exist.
     """
-    return _reader(spark, {"mode": mode}).schema(schema).json(folder)
+    return _records(scan_lines(spark, folder), schema)
 
 
-def scan_song_json(spark: SparkSession, root: str, mode: str = "PERMISSIVE") -> DataFrame:
+def scan_song_json(spark: SparkSession, root: str) -> DataFrame:
     """Catalog records under ``<root>/song_data`` with the fixed 10-field schema."""
-    return scan_json(spark, dataset_path(root, SONG_DIR), SONG_SCHEMA, mode)
+    return scan_json(spark, dataset_path(root, SONG_DIR), SONG_SCHEMA)
 
 
-def scan_log_json(spark: SparkSession, root: str, mode: str = "PERMISSIVE") -> DataFrame:
+def scan_log_json(spark: SparkSession, root: str) -> DataFrame:
     """Activity records under ``<root>/log_data`` with the fixed 18-field schema."""
-    return scan_json(spark, dataset_path(root, LOG_DIR), LOG_SCHEMA, mode)
+    return scan_json(spark, dataset_path(root, LOG_DIR), LOG_SCHEMA)
+
+
+def _visible(file_path: Column, folder: str) -> Column:
+    """Whether no name below ``folder`` starts with ``_`` or ``.``."""
+    name = folder.rstrip("/").rsplit("/", 1)[-1]
+    return ~F.substring_index(file_path, f"/{name}/", -1).rlike(r"(^|/)[_.]")
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every text line of the scanned files with its file path (``file_path, value``)."""
-    return _reader(spark).text(folder).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    lines = _reader(spark).text(folder).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    return lines.where(_visible(F.col("file_path"), folder))
+
+
+def _is_one_object(body: Column, schema: T.StructType) -> Column:
+    """Whether a line holds one JSON object and nothing else: in brackets it is a list of one."""
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(_lenient(schema)))
+    return F.coalesce(body.rlike(r"^\s*\{") & (F.size(listed) == 1), F.lit(False))
+
+
+def _records(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    body = F.col("value")
+    record = F.when(_is_one_object(body, schema), F.from_json(body, schema))
+    return lines.where(body.rlike(r"\S")).select(record.alias("record")).select("record.*")
 
 
 def json_file_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -98,16 +118,16 @@ def first_files(spark: SparkSession, folder: str, n: int) -> list[str]:
     The choice depends on paths alone. Only paths are listed (no file content is read),
     the top ``n`` is a distributed take-ordered, and at most ``n`` paths reach the Spark driver.
     """
-    listing = _reader(spark).format("binaryFile").load(folder).select("path")
+    listing = _reader(spark).format("binaryFile").load(folder).select("path").where(_visible(F.col("path"), folder))
     return [r.path for r in listing.orderBy("path").limit(n).collect()]
 
 
-def scan_file_sample(spark: SparkSession, root: str, n: int = 50, mode: str = "PERMISSIVE") -> DataFrame:
+def scan_file_sample(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     """Catalog records of only the first ``n`` catalog files in path order, for a trial run."""
     paths = first_files(spark, dataset_path(root, SONG_DIR), n)
     if not paths:
         return spark.createDataFrame([], SONG_SCHEMA)
-    return spark.read.schema(SONG_SCHEMA).option("mode", mode).json(paths)
+    return _records(spark.read.text(paths), SONG_SCHEMA)
 
 
 def _with_corrupt_column(schema: T.StructType) -> T.StructType:
@@ -124,12 +144,9 @@ def _lenient(schema: T.StructType) -> T.StructType:
 def _classify(body: Column, schema: T.StructType) -> Column:
     """NULL for a good line; 'not_json' or 'bad_type' for a bad one."""
     typed = _with_corrupt_column(schema)
-    loose = _with_corrupt_column(_lenient(schema))
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     typed_bad = F.from_json(body, typed, opts)[_CORRUPT].isNotNull()
-    loose_parsed = F.from_json(body, loose, opts)
-    not_object = loose_parsed.isNull() | loose_parsed[_CORRUPT].isNotNull()
-    return F.when(not_object, F.lit("not_json")).when(typed_bad, F.lit("bad_type"))
+    return F.when(~_is_one_object(body, schema), F.lit("not_json")).when(typed_bad, F.lit("bad_type"))
 
 
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,3 +97,15 @@ def test_schema_copies_are_not_shared(spark, root):
 
     assert len(SONG_SCHEMA.fields) == 10 and len(LOG_SCHEMA.fields) == 18
     assert isinstance(SONG_SCHEMA["year"].dataType, T.LongType)
+
+
+def test_only_lines_of_one_object_are_records(spark, tmp_path):
+    """Made-up lines: two objects, text after an object, lists, and a name that must be skipped."""
+    lines = ['{"song_id":"A"}', '{"song_id":"B"}{"song_id":"C"}', '{"song_id":"D"} junk', '[{"song_id":"E"},{"song_id":"F"}]', "[]", "", ' {"song_id":"G","year":"x"} ']
+    for folder in ("a b", "_x=1"):
+        (tmp_path / "song_data" / folder).mkdir(parents=True)
+        (tmp_path / "song_data" / folder / "one.json").write_text("\n".join(lines))
+    (tmp_path / "log_data").mkdir()
+    rows = json_scan.scan_song_json(spark, str(tmp_path)).collect()
+    assert sorted(r.song_id or "" for r in rows) == ["", "", "", "", "A", "G"]
+    assert [r.path for r in json_scan.json_file_inventory(spark, str(tmp_path)).collect()] == ["song_data/a b/one.json"]

@@ -79,6 +79,18 @@ def test_empty_and_missing_input_are_refused(spark, small, tmp_path):
         pipeline.refresh_star_schema(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
 
 
+def test_empty_log_leaves_all_tables(spark, small, refreshed, tmp_path):
+    log, catalog = small
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    pipeline.refresh_star_schema(spark, _write_input(spark, log, catalog, str(tmp_path / "full")), out)
+    before = {t: read_back(spark, out, t).count() for t in ("songs", "artists", "users", "songplays", "time")}
+    catalog.limit(5).write.json(f"{root}/song_data")
+    log.limit(0).write.json(f"{root}/log_data")
+    with pytest.raises(pipeline.EmptyInputError):
+        pipeline.refresh_star_schema(spark, root, out)
+    assert {t: read_back(spark, out, t).count() for t in before} == before
+
+
 def test_codecs_and_layout(spark, refreshed):
     _, out, counts = refreshed
     codecs = {r.table_name: (r.data_files, r.all_gzip) for r in layout.parquet_codecs(spark, out).collect()}
