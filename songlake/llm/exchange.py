@@ -36,11 +36,21 @@ def shelve(docs_of_block: pa.Table, level: int, keys: np.ndarray, facts: np.ndar
     """Rows of ``QUESTION`` for a block's sorted, distinct ``keys`` and an array of facts on each."""
     block = docs_of_block["block"][0].as_py()
     bounds = shelf_bounds(keys, shelves)
-    rows = [(shelf, block, level, keys[a:b].tobytes(), zlib.compress(facts[a:b].tobytes(), 1)) for shelf, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
+    rows = [(shelf, block, level, pack_keys(keys[a:b]), zlib.compress(facts[a:b].tobytes(), 1)) for shelf, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
     kinds = {"shelf": pa.int32(), "block": pa.int32(), "level": pa.int32(), "keys": pa.binary(), "facts": pa.binary()}
     return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds.values())], [*kinds])
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys with all first bytes together, all second bytes and so on: the leading bytes
+    hardly change from key to key, so the shuffle's compression takes them out."""
+    return keys.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def shelf_bounds(keys: np.ndarray, shelves: int) -> np.ndarray:
     edges = np.array([(shelf << 64) // shelves for shelf in range(1, shelves)], np.uint64)
     return np.array([0, *np.searchsorted(keys, edges), len(keys)])
@@ -52,8 +62,8 @@ def answer(questions: DataFrame, merge: Callable[[np.ndarray, bytes, np.ndarray]
 
     def of_shelf(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("block")
-        lengths = np.array([len(k) // 8 for k in table["keys"].to_pylist()])
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
+        parts = [unpack_keys(packed) for packed in table["keys"].to_pylist()]
+        lengths, keys = np.array([*map(len, parts)]), np.concatenate(parts)
         answers = merge(keys, b"".join(map(zlib.decompress, table["facts"].to_pylist())), np.repeat(table["block"].to_numpy(), lengths))
         ends = np.cumsum(lengths)
         parts = [zlib.compress(answers[a:b].tobytes(), 1) for a, b in zip(ends - lengths, ends)]
