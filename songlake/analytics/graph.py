@@ -81,6 +81,8 @@ def artist_influence_rank(
         dangling_mass = stats.dangling_mass
         if stats.change < stop:
             break
+    else:
+        raise RuntimeError(f"the ranks have not settled after {max_steps} steps; allow more for a damping of {damping}")
     ranked = ranks.select(F.col("node").alias("artist_id"), F.col("r").alias("score"))
     # Buckets of the score follow the rank order, so ranks are numbered per bucket and offset
     # by the sizes of the buckets before it.
