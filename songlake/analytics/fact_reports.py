@@ -3,7 +3,7 @@ at what level people listen, eras, catalog coverage and songs played together.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songlake.functions import calendar_parts
@@ -224,3 +224,35 @@ def plays_by_hour_weekday_joined_job(spark, data_dir: str) -> DataFrame:
     """Plays per weekday and hour as a join of the fact with the unique time dimension."""
     fact = _fact(spark, data_dir)
     return plays_by_hour_weekday_joined(fact, star.time_unique(fact))
+
+
+def catalog_match_repair(staged: DataFrame, lookup: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Plays that the exact match key misses but that name a catalog song once case, outer
+    blanks and lengths less than ``tolerance`` seconds apart are allowed for.
+
+    ``cause`` says what kept them apart: 'text', 'length' or 'both'. Plays are counted per
+    distinct (song, artist, length) first, so a popular song is one row in both joins."""
+    named = staged.where(F.col("match_key").isNotNull())
+    counted = named.groupBy("song", "artist", "length", "match_key").agg(F.count(F.lit(1)).alias("plays"))
+    missed = counted.join(lookup.select("match_key"), "match_key", "left_anti")
+
+    def cleaned(text: str) -> Column:
+        return F.lower(F.trim(text))
+
+    near = (
+        (cleaned("song") == cleaned("title"))
+        & (cleaned("artist") == cleaned("artist_name"))
+        & (F.abs(F.col("duration") - F.col("length")) < tolerance)
+    )
+    pairs = missed.drop("match_key").join(lookup.drop("match_key"), near)
+    same_text = (F.col("title") == F.col("song")) & (F.col("artist_name") == F.col("artist"))
+    cause = F.when(F.bool_or(F.col("duration") == F.col("length")), "text").when(F.bool_or(same_text), "length")
+    return pairs.groupBy("song", "artist", "length", "plays").agg(
+        cause.otherwise("both").alias("cause"), F.array_sort(F.collect_set("song_id")).alias("song_ids")
+    ).select("song", "artist", "length", "cause", "song_ids", "plays")
+
+
+def catalog_match_repair_job(spark, data_dir: str) -> DataFrame:
+    """Plays that a forgiving comparison would match to the catalog."""
+    log, catalog = read_inputs(spark, data_dir)
+    return catalog_match_repair(star.staged_plays(log), star.build_lookup(catalog))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songlake.operators import hour_bucket, with_next, with_position
+from songlake.operators import hour_bucket, with_neighbour, with_position
 from songlake.plans import star
 from songlake.session import checkpoint_root
 from songlake.sources.tables import read_inputs
@@ -30,8 +30,7 @@ def transition_edges(fact: DataFrame) -> DataFrame:
         F.unix_millis("start_time").alias("_ms"),
     )
     order = [F.col(c).asc_nulls_last() for c in ("start_time", "song_id", "artist_id", "level", "location", "user_agent")]
-    ordered = with_position(rows, ["user_id", "session_id"], order, hour_bucket("_ms"))
-    paired = with_next(ordered, ["user_id", "session_id"], "pos", ["artist_id"]).where(
+    paired = with_neighbour(rows, ["user_id", "session_id"], order, hour_bucket("_ms"), ["artist_id"]).where(
         F.col("next_artist_id").isNotNull()
     )
     return paired.groupBy(F.col("artist_id").alias("src"), F.col("next_artist_id").alias("dst")).agg(
@@ -52,7 +51,7 @@ def artist_influence_rank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "artist_id string, score double, rank int")
-    edges = transition_edges(fact)
+    edges = transition_edges(fact).checkpoint()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     links = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
     links = links.checkpoint()

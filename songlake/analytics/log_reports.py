@@ -305,6 +305,29 @@ def approx_top_songs(log: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, order, k).select("rank", "song", "artist", "plays_est")
 
 
+def session_funnel_by_level(log: DataFrame) -> DataFrame:
+    """How many app sessions reach the Upgrade page, and how many of these submit it later in
+    the session, by the level of the session's first row (ties: least itemInSession, then
+    'paid'). Each session is reduced to one row before it is shuffled."""
+    rows = log.where(F.col("ts").isNotNull() & (F.col("userId") != ""))
+    # The greatest complement is the least number, with NULL last.
+    entry = F.max(F.struct(F.bitwise_not("ts").alias("t"), F.bitwise_not("itemInSession").alias("i"), "level"))
+    sessions = rows.groupBy("userId", "sessionId").agg(
+        entry["level"].alias("level"),
+        F.min(F.when(F.col("page") == "Upgrade", F.col("ts"))).alias("upgrade"),
+        F.max(F.when(F.col("page") == "Submit Upgrade", F.col("ts"))).alias("submit"),
+    )
+    steps = sessions.groupBy("level").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count("upgrade").alias("upgrade_sessions"),
+        F.count_if(F.col("submit") >= F.col("upgrade")).alias("submit_sessions"),
+    )
+    return steps.withColumns({
+        "upgrade_rate": F.col("upgrade_sessions") / F.col("sessions"),
+        "submit_rate": F.try_divide("submit_sessions", "upgrade_sessions"),
+    })
+
+
 SAMPLE_FRACTIONS = {"free": 0.01, "paid": 0.05}
 
 
@@ -430,3 +453,8 @@ def plays_sample_by_level_job(spark, data_dir: str) -> DataFrame:
 def failing_plays_job(spark, data_dir: str) -> DataFrame:
     """Plays that break a validation rule, with the rules they break."""
     return failing_plays(_log(spark, data_dir))
+
+
+def session_funnel_by_level_job(spark, data_dir: str) -> DataFrame:
+    """Upgrade funnel within app sessions by level at entry."""
+    return session_funnel_by_level(_log(spark, data_dir))

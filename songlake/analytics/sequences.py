@@ -1,10 +1,9 @@
 """Questions about the order of a user's actions: level history and transitions, what
 played next, skipped plays and listening streaks.
 
-Positions inside a user's or a session's time order come from
-:mod:`songlake.operators.sequence`, which numbers rows per (key, hour or day) and adds the
-counts of earlier buckets; neighbours are then found with an equi-join on (key, position).
-No step holds all rows of one user in one task.
+Rows are put in order within each (user or session, hour), and only a summary of each hour
+is gathered by user or session (see :mod:`songlake.operators.sequence`). No step holds all
+rows of one user in one task.
 """
 
 from __future__ import annotations
@@ -13,46 +12,50 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songlake.functions import epoch_ms_to_timestamp, is_known_user, is_play
-from songlake.operators import first_per_key, hour_bucket, with_next, with_position
+from songlake.operators import first_per_key, hour_bucket, with_neighbour
 from songlake.schemas import LOG_COLUMNS
 from songlake.sources.tables import read_inputs
 
 _SESSION = ["userId", "sessionId"]
 
 
+def _join_runs(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Join rows (ts, level, plays) that follow each other on one level within a group."""
+    ordered = Window.partitionBy(*keys).orderBy("ts", "level")
+    changes = F.lag("level").over(ordered).eqNullSafe(F.col("level"))
+    numbered = rows.withColumn("_starts", (~changes).cast("int")).withColumn("_run", F.sum("_starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_run", "level").agg(F.min("ts").alias("ts"), F.sum("plays").alias("plays")).drop("_run")
+
+
 def _level_runs(log: DataFrame) -> DataFrame:
-    """Run starts of each user's level: plays ordered by ts ('free' before 'paid' at equal
-    ts) where the level differs from the previous play's. Columns: userId, pos, ts, level,
-    prev_level (NULL for the user's first play)."""
-    plays = log.where(is_play() & F.col("ts").isNotNull() & (F.col("userId") != "")).select("userId", "ts", "level")
-    ordered = with_position(plays, ["userId"], [F.col("ts"), F.col("level")], hour_bucket("ts"))
-    with_prev = with_next(ordered, ["userId"], "pos", ["level"], prefix="prev_", offset=-1)
-    return with_prev.where(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level")))
+    """Maximal runs of each user's plays on one level, ordered by ts ('free' before 'paid' at
+    equal ts): userId, level, ts of the first play, plays. Runs are formed within each hour
+    and then joined up across hours."""
+    plays = log.where(is_play() & F.col("ts").isNotNull() & (F.col("userId") != ""))
+    hourly = plays.select("userId", hour_bucket("ts").alias("hour"), "ts", "level", F.lit(1).cast("long").alias("plays"))
+    return _join_runs(_join_runs(hourly, ["userId", "hour"]).drop("hour"), ["userId"])
 
 
 def users_level_history(log: DataFrame) -> DataFrame:
     """Each user's subscription level as validity intervals: one row per maximal run of
     consecutive plays on one level, valid until the next run starts."""
-    plays = log.where(is_play() & F.col("ts").isNotNull() & (F.col("userId") != ""))
-    totals = plays.groupBy("userId").agg(F.count(F.lit(1)).alias("_total"))
-    starts = _level_runs(log).select("userId", "pos", "ts", "level")
-    numbered = with_position(starts, ["userId"], [F.col("pos")], hour_bucket("ts"), name="run")
-    runs = with_next(numbered, ["userId"], "run", ["pos", "ts"])
-    runs = runs.join(totals, "userId")
+    next_ts = F.lead("ts").over(Window.partitionBy("userId").orderBy("ts", "level"))
+    runs = _level_runs(log).withColumn("next_ts", next_ts)
     return runs.select(
         "userId",
         "level",
         epoch_ms_to_timestamp("ts").alias("valid_from"),
         epoch_ms_to_timestamp("next_ts").alias("valid_to"),
-        (F.coalesce(F.col("next_pos"), F.col("_total") + 1) - F.col("pos")).cast("long").alias("plays"),
-        F.col("next_pos").isNull().alias("is_current"),
+        "plays",
+        F.col("next_ts").isNull().alias("is_current"),
     )
 
 
 def level_transitions(log: DataFrame) -> DataFrame:
     """Upgrades and downgrades per UTC month: a run following another run of the same user,
     counted in the month the later run starts."""
-    changes = _level_runs(log).where(F.col("prev_level").isNotNull())
+    prev_level = F.lag("level").over(Window.partitionBy("userId").orderBy("ts", "level"))
+    changes = _level_runs(log).withColumn("prev_level", prev_level).where(F.col("prev_level").isNotNull())
     t = epoch_ms_to_timestamp("ts")
     return changes.groupBy(
         F.year(t).alias("year"), F.month(t).alias("month"),
@@ -68,9 +71,8 @@ def next_song_transitions(log: DataFrame) -> DataFrame:
         F.col("ts"), F.col("itemInSession").asc_nulls_last(), F.col("song").asc_nulls_last(),
         F.col("artist").asc_nulls_last(), F.col("level").asc_nulls_last(), F.col("length").asc_nulls_last(),
     ]
-    ordered = with_position(plays.select(*_SESSION, "ts", "itemInSession", "song", "artist", "level", "length"),
-                            _SESSION, order, hour_bucket("ts"))
-    paired = with_next(ordered, _SESSION, "pos", ["song", "artist"]).where(F.col("next_song").isNotNull())
+    plays = plays.select(*_SESSION, "ts", "itemInSession", "song", "artist", "level", "length")
+    paired = with_neighbour(plays, _SESSION, order, hour_bucket("ts"), ["song", "artist"]).where(F.col("next_song").isNotNull())
     return paired.groupBy("song", "artist", "next_song", "next_artist").agg(
         F.count(F.lit(1)).alias("transitions")
     )
@@ -84,9 +86,8 @@ def skipped_plays(log: DataFrame) -> DataFrame:
         F.col("ts"), F.col("itemInSession").asc_nulls_last(), F.col("page").asc_nulls_last(),
         F.col("level").asc_nulls_last(), F.col("song").asc_nulls_last(), F.col("length").asc_nulls_last(),
     ]
-    ordered = with_position(rows.select(*_SESSION, "ts", "itemInSession", "page", "level", "song", "length"),
-                            _SESSION, order, hour_bucket("ts"))
-    paired = with_next(ordered, _SESSION, "pos", ["ts"])
+    rows = rows.select(*_SESSION, "ts", "itemInSession", "page", "level", "song", "length")
+    paired = with_neighbour(rows, _SESSION, order, hour_bucket("ts"), ["ts"])
     judged = paired.where(is_play() & F.col("length").isNotNull() & F.col("next_ts").isNotNull())
     agg = judged.groupBy("userId").agg(
         F.count(F.lit(1)).alias("judged"),

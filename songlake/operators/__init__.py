@@ -13,9 +13,8 @@ from songlake.operators.sequence import (
     day_bucket,
     hour_bucket,
     merge_gaps,
-    prefix_max,
     prefix_sums,
-    with_next,
+    with_neighbour,
     with_position,
 )
 from songlake.operators.topk import top_k
@@ -29,11 +28,10 @@ __all__ = [
     "hour_bucket",
     "merge_gaps",
     "occurrence_counts",
-    "prefix_max",
     "prefix_sums",
     "row_fingerprint",
     "salted_join",
     "top_k",
-    "with_next",
+    "with_neighbour",
     "with_position",
 ]

@@ -14,8 +14,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songlake.functions import level_rank
-from songlake.operators import desc_nulls_last, first_per_key
 from songlake.plans import star
 from songlake.schemas import FACT_TUPLE, SONGPLAYS_COLUMNS, SONGS_SCHEMA, USER_IDENTITY
 from songlake.session import scratch_path, use_utc
@@ -137,8 +135,7 @@ _USERS_STATE_COLS = [*USER_IDENTITY, "ts", "level"]
 def _users_state(plays: DataFrame) -> DataFrame:
     """Per identity, the sort key and level of its latest play: the users table plus the
     ``ts`` needed to merge later batches."""
-    order = [*desc_nulls_last("ts"), level_rank("level"), F.col("level")]
-    return first_per_key(plays, USER_IDENTITY, order, ["ts", "level"]).select(*_USERS_STATE_COLS)
+    return star.latest_levels(plays).select(*_USERS_STATE_COLS)
 
 
 def _log_staging(log_raw: DataFrame) -> DataFrame:

@@ -104,20 +104,27 @@ def staged_plays(log_raw: DataFrame) -> DataFrame:
     )
 
 
-def users_dimension(log_raw: DataFrame) -> DataFrame:
-    """One row per (userId, firstName, lastName, gender) seen in plays, with the level of the
-    identity's latest play; NULL ts ranks last and 'paid' wins a tie.
+def latest_levels(plays: DataFrame) -> DataFrame:
+    """Each user identity with the ``ts`` and ``level`` of its latest play; NULL ts ranks last
+    and 'paid' wins a tie.
 
-    Picked with a partial aggregate, so the busiest account costs one row per task."""
+    A hash aggregate first takes the latest play on each level, which leaves a row or two per
+    identity to choose from, so the busiest account costs that many rows per task."""
+    by_level = plays.groupBy(*USER_IDENTITY, "level").agg(F.max("ts").alias("ts"))
     order = [*desc_nulls_last("ts"), level_rank("level"), F.col("level")]
-    latest = first_per_key(song_plays(log_raw), USER_IDENTITY, order, ["level"])
-    return latest.select(*USERS_COLUMNS)
+    return first_per_key(by_level, USER_IDENTITY, order, ["ts", "level"])
+
+
+def users_dimension(log_raw: DataFrame) -> DataFrame:
+    """One row per (userId, firstName, lastName, gender) seen in plays, with the level of the
+    identity's latest play."""
+    return latest_levels(song_plays(log_raw)).select(*USERS_COLUMNS)
 
 
 # --- fact and time ------------------------------------------------------------------------
 
 
-def _join_key(c: str, salt_cols: list[str] | None = None):
+def spread_key(c: str, salt_cols: list[str] | None = None):
     """Join key on the catalog side (``salt_cols`` None) or the play side.
 
     A play with a NULL key matches nothing. Rather than send all of them to one shuffle
@@ -139,11 +146,11 @@ def songplays_fact(staged: DataFrame, lookup: DataFrame) -> DataFrame:
     # Only (match_key, song_id, artist_id) of the lookup reach the fact, so duplicates of that
     # triple (an artist's spellings that give one key) are dropped before the join.
     catalog = lookup.where(F.col("match_key").isNotNull()).select(
-        _join_key("match_key").alias("_jk"), "song_id", "artist_id"
+        spread_key("match_key").alias("_jk"), "song_id", "artist_id"
     ).distinct()
     plays = staged.select(
         *[c for c in FACT_TUPLE if c not in ("song_id", "artist_id")],
-        _join_key("match_key", ["start_time", "user_id", "session_id", "song", "artist"]).alias("_jk"),
+        spread_key("match_key", ["start_time", "user_id", "session_id", "song", "artist"]).alias("_jk"),
     )
     joined = plays.join(catalog, "_jk", "left").select(*FACT_TUPLE).distinct()
     return joined.withColumns(
@@ -158,7 +165,13 @@ def songplays_column_match(staged: DataFrame, lookup: DataFrame) -> DataFrame:
         F.col("title").alias("song"), F.col("artist_name").alias("artist"),
         F.col("duration").alias("length"), "song_id", "artist_id",
     ).distinct()
-    joined = staged.join(catalog, ["song", "artist", "length"], "left").select(*FACT_TUPLE).distinct()
+    # A play without one of the fields matches nothing; a hash in place of its song spreads such plays.
+    known = F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("length").isNotNull()
+    plays = staged.withColumns({
+        "song": F.when(known, F.col("song")).otherwise(F.xxhash64("start_time", "user_id", "session_id").cast("string")),
+        "artist": F.when(known, F.col("artist")),
+    })
+    joined = plays.join(catalog, ["song", "artist", "length"], "left").select(*FACT_TUPLE).distinct()
     return joined.withColumns({"month": F.month("start_time"), "year": F.year("start_time")})
 
 
@@ -335,26 +348,19 @@ def shared_match_keys_job(spark, data_dir: str) -> DataFrame:
     return shared_match_keys(build_lookup(read_inputs(spark, data_dir)[1]))
 
 
-def documented_column_names_job(spark, data_dir: str) -> DataFrame:
-    """Column names and positions of users, artists and time under their documented names.
-
-    Each renamed table is read in full (its rows are counted) and yields one row per column,
-    so the listing always comes from the tables as they are built."""
-    log, song_raw = read_inputs(spark, data_dir)
-    tables = {
-        "users": users_dimension(log),
-        "artists": artists_dimension(song_raw),
-        "time": time_dimension(build_fact(log, song_raw)),
-    }
-    parts = []
-    for name, df in tables.items():
-        renamed = documented_names(name, df)
-        names = F.array(*[F.lit(c) for c in renamed.columns])
-        listed = renamed.agg(F.count(F.lit(1)).alias("_rows")).select(
-            F.lit(name).alias("table_name"), F.posexplode(names).alias("_i", "column_name")
-        )
-        parts.append(listed.select("table_name", (F.col("_i") + 1).cast("int").alias("position"), "column_name"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+def documented_users_job(spark, data_dir: str) -> DataFrame:
+    """The users table under its documented column names."""
+    return documented_names("users", users_dimension_job(spark, data_dir))
+
+
+def documented_artists_job(spark, data_dir: str) -> DataFrame:
+    """The artists table under its documented column names."""
+    return documented_names("artists", artists_dimension_job(spark, data_dir))
+
+
+def documented_time_job(spark, data_dir: str) -> DataFrame:
+    """The time table under its documented column names."""
+    return documented_names("time", time_dimension_job(spark, data_dir))
 
 
 def preview_rows(log_raw: DataFrame, n: int = 1) -> DataFrame:

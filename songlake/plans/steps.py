@@ -60,9 +60,10 @@ def newest_first_numbers(plays: DataFrame) -> DataFrame:
     return numbered.select(*USERS_COLUMNS, "ts", F.col("row_number").cast("int").alias("row_number"))
 
 
-def rank_one_rows(numbered: DataFrame) -> DataFrame:
-    """Rows numbered 1 (the newest play of each identity), the number column dropped."""
-    return numbered.where(F.col("row_number") == 1).drop("row_number")
+def newest_plays(plays: DataFrame) -> DataFrame:
+    """The users columns and time of each identity's newest play, the row that
+    :func:`newest_first_numbers` numbers 1, found without numbering the others."""
+    return star.latest_levels(plays).select(*USERS_COLUMNS, "ts")
 
 
 def lookup_pairs(songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -75,8 +76,11 @@ def lookup_pairs(songs: DataFrame, artists: DataFrame) -> DataFrame:
 def matched_play_pairs(staged: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each staged play with every lookup row sharing its match key (left join, before the
     fact's distinct); plays without a partner keep NULL ids."""
-    catalog = lookup.where(F.col("match_key").isNotNull()).select("match_key", "song_id", "artist_id")
-    return staged.join(catalog, "match_key", "left").select(
+    catalog = lookup.where(F.col("match_key").isNotNull()).select(
+        star.spread_key("match_key").alias("_jk"), "song_id", "artist_id"
+    )
+    plays = staged.withColumn("_jk", star.spread_key("match_key", ["start_time", "user_id", "session_id", "song", "artist"]))
+    return plays.join(catalog, "_jk", "left").select(
         *[c for c in FACT_TUPLE if c not in ("song_id", "artist_id")], "song_id", "artist_id", "match_key"
     )
 
@@ -126,11 +130,11 @@ def window_row_number_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_rank_one_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest play of each user identity."""
-    return rank_one_rows(newest_first_numbers(star.song_plays(read_inputs(spark, data_dir)[0])))
+    return newest_plays(star.song_plays(read_inputs(spark, data_dir)[0]))
 
 
 def drop_column_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users table columns of the newest plays, the helper number dropped."""
+    """The users table columns of the newest plays, the helper time dropped."""
     return filter_rank_one_job(spark, data_dir).select(*USERS_COLUMNS)
 
 

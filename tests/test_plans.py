@@ -3,8 +3,11 @@ hot path, no cartesian products, and partial aggregation before shuffles."""
 
 from __future__ import annotations
 
+import pytest
+
 from songlake.analytics import log_reports, sequences
 from songlake.plans import star
+from songlake.streaming import log_stream
 
 
 def _plan(df) -> str:
@@ -25,7 +28,20 @@ def test_core_tables_stay_in_the_jvm(spark, small_dir):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_latest_level_is_a_partial_aggregate(spark, small_dir):
-    plan = _plan(star.users_dimension_job(spark, small_dir))
-    assert plan.count("HashAggregate") + plan.count("ObjectHashAggregate") + plan.count("SortAggregate") >= 2
-    assert "Window" not in plan
+def test_latest_level_hashes_the_plays(spark, small_dir):
+    """Only the rows left by a first aggregate may be sorted."""
+    lines = _plan(star.users_dimension_job(spark, small_dir)).splitlines()
+    aggregates = [line for line in lines if "Aggregate" in line]
+    assert "HashAggregate" in aggregates[-1] and "HashAggregate" in aggregates[-2]
+    assert not any("Window" in line for line in lines)
+
+
+@pytest.mark.parametrize("job", [
+    log_stream.gap_sessions_job, sequences.users_level_history_job, sequences.level_transitions_job,
+    sequences.next_song_transitions_job, sequences.skipped_plays_job,
+])
+def test_ordered_sequences_scan_the_log_once(spark, small_dir, job):
+    df = job(spark, small_dir)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1

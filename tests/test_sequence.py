@@ -8,7 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from songlake.operators import hour_bucket, merge_gaps, with_next, with_position
+from songlake.operators import hour_bucket, merge_gaps, with_neighbour, with_position
 
 
 def _rows(seed=3, n=4000):
@@ -23,8 +23,9 @@ def _rows(seed=3, n=4000):
 def test_position_and_next_match_sorted_walk(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "k string, ts long, id long")
-    ordered = with_position(df, ["k"], [F.col("ts"), F.col("id")], hour_bucket("ts"))
-    paired = with_next(ordered, ["k"], "pos", ["id"])
+    order = [F.col("ts"), F.col("id")]
+    ordered = with_position(df, ["k"], order, hour_bucket("ts"))
+    paired = with_neighbour(ordered, ["k"], order, hour_bucket("ts"), ["id"])
     got = {r.id: (r.pos, r.next_id) for r in paired.collect()}
     groups = defaultdict(list)
     for k, ts, i in rows:
