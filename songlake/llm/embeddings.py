@@ -9,9 +9,11 @@ component all vectors are compared with each other, in blocks that different tas
 vectors share a component, so this finds every link between vectors that the passes have brought
 together, however many partners one has. Equal vectors are compared once.
 
-A pair at the threshold stands in one window with a chance of about a third per pass with 50,000
-vectors; twelve passes miss fewer than one such pair in a hundred, and its vectors are still
-counted when others connect them.
+The chance that a pair at the threshold shares a window in one pass falls with the number of
+vectors and with how alike they all are: it is about a third with 50,000 vectors of many kinds. So
+no fixed number of passes suits every table. Rounds of fresh passes follow each other until one
+finds no link between different components; a link can only be missed if that whole round and all
+before it missed it.
 
 Defined results: vectors that are NULL, zero, or hold a NULL or non-finite component link with
 nothing, like vectors of different length; a row without ``vec_id`` links with nothing, has no
@@ -21,6 +23,7 @@ component and is kept; an empty table gives an empty table.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ from songlake.llm.runs import runs
 from songlake.session import checkpoint_root
 
 COSINE = 0.95
+#: Passes of one round.
 PASSES = 12
 NEIGHBOURS = 100
 BLOCK = 1000
@@ -43,14 +47,14 @@ def unit_vectors(column: pa.ChunkedArray) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def passes_of(vectors: DataFrame, passes: int) -> DataFrame:
+def passes_of(vectors: DataFrame, passes: range) -> DataFrame:
     """Each vector once per pass, with its concatenated hashes as a long."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for table in runs(iter([batch]), "size"):
                 units = unit_vectors(table["embedding"])
-                for number in range(passes):
+                for number in passes:
                     planes = np.random.default_rng(number).standard_normal((units.shape[1], 63))
                     keys = (units @ planes > 0) @ (1 << np.arange(62, -1, -1))
                     for part in table.append_column("pass", pa.array(np.full(len(table), number))).append_column("key", pa.array(keys)).to_batches():
@@ -82,6 +86,26 @@ def links_in_windows(sorted_vectors: DataFrame, cosine: float, neighbours: int)
     return sorted_vectors.mapInArrow(compare, "a long, b long").distinct()
 
 
+def joined_up(vectors: DataFrame, cosine: float, passes: int, neighbours: int) -> DataFrame:
+    """(node, component) of all linked vectors, after as many rounds of passes as find links
+    between different components."""
+    order = ["size", "pass", "key"]
+    components = vectors.sparkSession.createDataFrame([], "node long, component long")
+    for first in count(0, passes):
+        placed = passes_of(vectors, range(first, first + passes)).repartitionByRange(*order).sortWithinPartitions(*order)
+        links = links_in_windows(placed, cosine, neighbours)
+        for end in ("a", "b"):
+            known = components.select(F.col("node").alias(end), "component")
+            links = links.join(known, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+        links = links.where("a != b").distinct().checkpoint()
+        if links.isEmpty():
+            return components
+        merged = connected_components(links)
+        renamed = components.join(merged.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
+        added = merged.join(components, "node", "left_anti")
+        components = renamed.select("node", F.coalesce("into", "component").alias("component")).union(added).checkpoint()
+
+
 def count_links(members: DataFrame, cosine: float) -> DataFrame:
     """(node, others): how many rows each vector of a component links with, from members
     (component, size, embedding, node, copies)."""
@@ -117,9 +141,7 @@ def near_embeddings(rows: DataFrame, cosine: float = COSINE, passes: int = PASSE
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     vectors = rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     vectors = vectors.withColumn("size", F.size("embedding")).checkpoint()
-    order = ["size", "pass", "key"]
-    placed = passes_of(vectors.select("size", "embedding", "node"), passes).repartitionByRange(*order).sortWithinPartitions(*order)
-    components = connected_components(links_in_windows(placed, cosine, neighbours))
+    components = joined_up(vectors.select("size", "embedding", "node"), cosine, passes, neighbours)
     members = vectors.join(components.withColumnRenamed("node", "of"), F.col("node") == F.col("of")).drop("of").checkpoint()
     found = vectors.join(members.select("node", "component"), "node", "left").join(count_links(members, cosine), "node", "left")
     found = found.select("embedding", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))

@@ -184,6 +184,15 @@ def test_embeddings_link_as_in_a_full_comparison(spark):
     assert all(tuple(found[i]) == (i, 0, i, True) for i in range(900, 905))
 
 
+def test_rounds_of_passes_go_on_until_all_pairs_are_linked(spark):
+    rng = np.random.default_rng(4)
+    base = rng.standard_normal((1500, 32)) + 1.5 * rng.standard_normal(32)  # all vectors are somewhat alike
+    pairs = np.concatenate([base, base + 0.5 * rng.standard_normal(base.shape)])
+    found = by_id(embeddings.near_embeddings(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(pairs)], "vec_id long, embedding array<double>"), neighbours=10))
+    units = pairs / np.linalg.norm(pairs, axis=1, keepdims=True)
+    assert [found[i].n_links for i in range(len(pairs))] == ((units @ units.T >= 0.95).sum(1) - 1).tolist()
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     path = f"{data_root}/sf0.01"
     found = language.languages_job(spark, path).where("held_out").join(spark.read.parquet(f"{path}/documents.parquet"), "doc_id")
