@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlake.llm.bpe import tokenizer_file
-from songlake.llm.language import UNDETERMINED, fit_languages, identify
+from songlake.llm.language import ANY_LANGUAGE, fit_languages, identify
 from songlake.llm.packing import pack_documents
 from songlake.llm.simhash import one_of_each_group
 from songlake.llm.substrings import without_repeats
@@ -20,8 +20,9 @@ from songlake.session import scratch_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language; those without any letter go."""
-    return identify(docs, fit_languages(docs)).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    """Documents whose text has a language, be it an unknown one; those without any letter go."""
+    model = fit_languages(docs)
+    return identify(docs, model if model.languages else ANY_LANGUAGE).where("score > 0").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

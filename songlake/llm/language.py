@@ -113,6 +113,10 @@ class LanguageModel:
         return langs, scores
 
 
+#: Sees one language in all texts that have a letter, for corpora without labels to learn from.
+ANY_LANGUAGE = LanguageModel(Duel(["any"]), {"any": Duel(["any"])})
+
+
 def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit on about ``sample_rows`` texts of each language of (doc_id, text, lang)."""
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))

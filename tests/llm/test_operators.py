@@ -205,6 +205,15 @@ def test_texts_without_letters_have_no_language(docs):
     assert all((row.lang_pred == "und") == (not any(c.isalpha() for c in texts[i].text or "")) for i, row in found.items())
 
 
+def test_documents_stay_when_no_language_is_labelled(spark, docs, texts):
+    import corpus_pipeline
+
+    lettered = {i for i, text in texts.items() if any(c.isalpha() for c in text)}
+    for label in (None, "und"):
+        kept = corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit(label).cast("string")), "")
+        assert by_id(kept).keys() == lettered
+
+
 def test_lists_apply_as_of_the_fetch_time(spark):
     def day(n: int) -> datetime:
         return datetime(2024, 1 + n // 28, 1 + n % 28)
