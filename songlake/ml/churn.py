@@ -38,9 +38,11 @@ def held_out(user_id: str = "userId"):
 
 def churn_features(log: DataFrame) -> DataFrame:
     """One row per logged-in user: ``label`` (confirmed a cancellation) and numeric features
-    from rows before the user's first cancellation step."""
-    rows = log.where(is_known_user() & F.col("ts").isNotNull())
-    cutoff = rows.groupBy("userId").agg(
+    from rows before the user's first cancellation step. Rows without a time count for the label
+    only."""
+    known = log.where(is_known_user())
+    rows = known.where(F.col("ts").isNotNull())
+    cutoff = known.groupBy("userId").agg(
         F.min(F.when(F.col("page").isin(CANCEL_PAGES), F.col("ts"))).alias("cutoff"),
         F.max((F.col("page") == "Cancellation Confirmation").cast("int")).alias("label"),
     )

@@ -34,6 +34,15 @@ def test_churn_scores(data):
     assert _auc(rows) >= 0.75
 
 
+def test_cancellations_without_a_time_count(spark):
+    rows = [("1", 1000, "NextSong"), ("1", None, "Cancellation Confirmation"), ("2", None, "Cancellation Confirmation"),
+            ("3", None, "Home"), ("4", 1000, "Home"), ("4", None, "Home")]
+    log = spark.createDataFrame([(*row, 1, "free", 2.0, "M") for row in rows],
+                                "userId string, ts long, page string, sessionId long, level string, length double, gender string")
+    found = {r.userId: (r.label, round(r.log_actions, 3)) for r in churn.churn_features(log).collect()}
+    assert found == {"1": (1, 0.693), "2": (1, 0.0), "3": (0, 0.0), "4": (0, 0.693)}
+
+
 def test_recommendations_exclude_played_songs(data):
     _, fact = data
     recs = recommend.song_recommendations(fact)
