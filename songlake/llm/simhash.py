@@ -60,14 +60,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, code) with the fingerprint as a signed long."""
+    """All columns of ``docs`` but the text, which is last, and ``code``: its fingerprint as a signed long."""
+    kept = docs.columns[:-1]
 
     def of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = np.array([fingerprint(text.as_py(), shingle_words) for text in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64))], ["doc_id", "code"])
+            codes = np.array([fingerprint(text.as_py(), shingle_words) for text in batch.column(len(kept))], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(codes.view(np.int64))], [*kept, "code"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of_batch, "doc_id long, code long")
+    return docs.mapInArrow(of_batch, docs.select(*kept).schema.add("code", "long"))
 
 
 def segment_counts(codes: np.ndarray) -> np.ndarray:
@@ -154,23 +155,33 @@ def near_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return entered.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of each document."""
-    checkpoint_root(docs.sparkSession)
-    coded = fingerprints(docs, shingle_words).checkpoint()
+def with_components(coded: DataFrame, max_bits: int) -> DataFrame:
+    """All columns of (doc_id, code) rows with ``component``, a fingerprint of each one's group, and
+    ``component_id``, the smallest id in the group."""
     distinct = coded.groupBy("code").agg(F.min("doc_id").alias("first")).checkpoint()
     grouped = distinct.join(connected_components(near_links(distinct.select("code"), max_bits)), F.col("code") == F.col("node"), "left")
     grouped = grouped.select("code", "first", F.coalesce("component", "code").alias("component")).checkpoint()
     named = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    component_of = grouped.join(named, "component").select("code", "component_id")
-    return coded.join(component_of, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+    return coded.join(grouped.join(named, "component").select("code", "component", "component_id"), "code")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """(doc_id, fingerprint, component_id) of each document."""
+    checkpoint_root(docs.sparkSession)
+    coded = fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words).checkpoint()
+    return with_components(coded, max_bits).select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document of each group that names it, with all its columns. Rows that repeat its id
-    and text go too; documents without an id stay if their group has no other."""
-    named = near_duplicates(docs, shingle_words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(named, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    """One document of each group, with all its columns: the one that names it, or any if none has
+    an id. Of different texts with that id one stays, and rows that repeat its id and text go."""
+    checkpoint_root(docs.sparkSession)
+    text_hash = F.xxhash64("text")
+    coded = fingerprints(docs.select(F.col("doc_id").cast("long"), text_hash.alias("text_hash"), "text"), shingle_words).checkpoint()
+    naming = with_components(coded, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    chosen = naming.groupBy("component").agg(F.min("doc_id").alias("kept_id"), F.min("text_hash").alias("kept_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (text_hash == F.col("kept_hash"))
+    return docs.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

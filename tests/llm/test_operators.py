@@ -167,6 +167,14 @@ def test_near_fingerprints_are_connected(spark):
     assert all(np.bitwise_count(np.uint64(row.a ^ row.b)) <= 4 for row in links.collect())
 
 
+def test_one_document_stays_of_each_group_whatever_its_ids(spark):
+    rng = np.random.default_rng(6)
+    a, b, c = (" ".join(f"w{n}" for n in rng.integers(0, 10_000, 400)) for _ in range(3))
+    rows = [(None, a), (None, b), (None, f"{b} "), (5, f"{b}\n"), (7, c), (7, f"{c} "), (7, a.upper()), (None, "x y z"), (None, "x  y z"), (None, "x y z")]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id or 0, " ".join(row.text.lower().split())) for row in kept) == sorted([(5, b), (7, c), (7, a), (0, "x y z")])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 205), (205, 201)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(101)} | {(i, 200) for i in (200, 201, 205)}
