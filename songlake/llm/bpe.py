@@ -34,9 +34,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 LEXICON_WORDS = 200_000
-MEMO_WORDS = 300_000
-#: The vocabulary's split pattern, for words of lower-case printable ASCII.
-ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+MEMO_WORDS = 1_000_000
+#: Words that a task counts before it hands on their counts.
+COUNTED_WORDS = 600_000
+#: Words of printable ASCII and of Latin letters that have a lower case of one letter.
+LATIN_WORD = re.compile("[!-~À-ÖØ-öø-įĲ-ſ]+")
+#: The vocabulary's split pattern, for such words in lower case.
+LATIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+")
+#: How the vocabulary writes bytes that are no printable character of their own: from 256 on.
+BYTE_LETTERS = dict(zip([*range(33), *range(127, 161), 173], range(256, 512)))
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -140,33 +146,42 @@ def as_bytes(ids: Iterable[int]) -> bytes:
 
 
 class Encoder(dict):
-    """Word to token ids (32-bit little-endian): a memo of the words met so far, filled from the
-    lexicon or by merging. When it holds ``MEMO_WORDS`` merged words, those are forgotten."""
+    """Word to token ids (32-bit little-endian): a memo of the words met lately, filled from the
+    lexicon or by merging. It holds up to ``MEMO_WORDS`` words in two halves: when the newer half is
+    full, it takes the place of the older one, and words still in use move on to the next."""
 
     def __init__(self, spec: str, lexicon: Lexicon | None = None):
         super().__init__()
         self.tokenizer, self.lexicon = load_tokenizer(spec), lexicon
         self.tokens = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
-        self.frequent: dict[bytes, bytes] = {}
-        self.piece = lru_cache(MEMO_WORDS)(lambda piece: as_bytes(token.id for token in self.tokenizer.model.tokenize(piece)))
-
-    def merged(self, word: str) -> bytes:
-        """The ids of a word outside the lexicon. Plain ASCII needs no normalizing but lower
-        case, so its pieces are merged directly and shared by words that differ in case or in
-        punctuation; all else takes the tokenizer's full way."""
-        if word.isascii() and word.isprintable() and "<|" not in word:
-            return b"".join(map(self.piece, ASCII_PIECES.findall(word.lower())))
-        return as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        self.id_bytes = {i: as_bytes([i]) for i in self.tokens}
+        self.tokenize = self.tokenizer.model.tokenize
+        self.older: dict[bytes, bytes] = {}
+
+    def merged(self, word: bytes) -> bytes:
+        """The ids of a word outside the lexicon. Latin words need no normalizing but lower case, so
+        their pieces are merged directly and shared with words that differ in case or punctuation;
+        all else takes the tokenizer's full way."""
+        text = word.decode()
+        if b"<|" in word or not (text.isprintable() if text.isascii() else LATIN_WORD.fullmatch(text)):
+            return as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if not (text.isalpha() and text.islower()):
+            pieces = LATIN_PIECES.findall(text.lower())
+            if pieces != [text]:
+                return b"".join([self[piece.encode()] for piece in pieces])
+        if not text.isascii():
+            text = word.decode("latin-1").translate(BYTE_LETTERS)
+        return b"".join([self.id_bytes[token.id] for token in self.tokenize(text)])
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.lexicon.get(word) if self.lexicon else None
-        if ids is not None:
-            self.frequent[word] = ids
-        else:
-            ids = self.merged(word.decode())
-            if len(self) - len(self.frequent) >= MEMO_WORDS:
-                self.clear()
-                self.update(self.frequent)
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.lexicon.get(word) if self.lexicon else None
+            if ids is None:
+                ids = self.merged(word)
+        if len(self) >= MEMO_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
         self[word] = ids
         return ids
 
@@ -192,7 +207,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch.column(0):
                 counts.update((text.as_py() or "").encode().split())
-                if len(counts) >= 2 * MEMO_WORDS:
+                if len(counts) >= COUNTED_WORDS:
                     yield pa.record_batch([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
                     counts.clear()
         yield pa.record_batch([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])

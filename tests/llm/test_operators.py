@@ -59,6 +59,18 @@ def test_encoding_equals_the_tokenizer(docs, texts, spec):
         assert found[doc_id].decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_words_keep_their_ids_however_few_are_remembered(spec, monkeypatch):
+    monkeypatch.setattr(bpe, "MEMO_WORDS", 20)
+    rng = np.random.default_rng(7)
+    letters = [*"abstldrvem'ABCÉéñßÿ×÷İıſΣς½²①1290.,!<|>-“”\u0301\xad\x01", "<|endoftext|>"]
+    words = ["".join(rng.choice(letters, n)) for n in rng.integers(1, 9, 20_000)]
+    encoder, tokenizer = bpe.Encoder(spec), Tokenizer.from_str(spec)
+    for at in range(0, len(words), 50):
+        text = " ".join(words[at:at + 50])
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder) + len(encoder.older) <= 22
+
+
 def test_lexicon_shares_endings_and_knows_only_its_words(tmp_path):
     entries = [(w.encode(), (n, n + 1)) for n, w in enumerate(["walking", "talking", "talk", "é", "king"])]
     bpe.compile_lexicon(entries, str(tmp_path / "lexicon"))
@@ -82,6 +94,14 @@ def test_packed_pieces_hold_every_id_once(docs, texts, spec):
     assert pieces.groupby("sequence_id").length.sum().max() <= packing.SEQUENCE_TOKENS
 
 
+def test_sequences_have_little_padding(spark):
+    rng = np.random.default_rng(12)
+    rows = [(i, 0, int(n), 0, int(n)) for i, n in enumerate(rng.integers(1, packing.PIECE_TOKENS, 40_000))]
+    packed = packing.pack_pieces(spark.createDataFrame(rows, packing.PIECE).coalesce(1)).toPandas()
+    assert len(packed) == len(rows)
+    assert packed.length.sum() > 0.98 * packing.SEQUENCE_TOKENS * packed.sequence_id.nunique()
+
+
 def test_repeated_windows_go_as_in_a_plain_walk(docs, texts, monkeypatch):
     monkeypatch.setattr(exchange, "BLOCK_BYTES", 20_000)
     seen, found = set(), by_id(substrings.repeat_digests(docs))
