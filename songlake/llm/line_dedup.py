@@ -36,12 +36,11 @@ def lower_ascii(text: Column) -> Column:
 
 
 def occurrences(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(line_hash, doc_id, text_hash, line) of every line that could go, in ranges of this order."""
+    """(line_hash, doc_id, text_hash, line) of every line that could go."""
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "content"))
     key = F.btrim("content", F.lit(_BLANKS))
-    order = ["line_hash", *_DOCUMENT]
-    return lines.where(F.length(key) >= min_chars).select(F.xxhash64(lower_ascii(key)).alias("line_hash"), *_DOCUMENT, "line").repartitionByRange(*order).sortWithinPartitions(*order, "line")
+    return lines.where(F.length(key) >= min_chars).select(F.xxhash64(lower_ascii(key)).alias("line_hash"), *_DOCUMENT, "line")
 
 
 def keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS, keep_first: bool = False) -> DataFrame:
@@ -51,8 +50,9 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars:
     A line goes if at least ``min_documents`` documents hold it. With ``keep_first`` its first
     occurrence, by ``doc_id`` and position, stays."""
     lines = occurrences(docs, min_chars)
-    in_document = Window.partitionBy("line_hash", *_DOCUMENT).orderBy("line")
-    firsts = lines.withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
+    order = ["line_hash", *_DOCUMENT]
+    in_document = Window.partitionBy(*order).orderBy("line")
+    firsts = lines.repartitionByRange(*order).sortWithinPartitions(*order, "line").withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
     first = [F.min(F.struct(*_DOCUMENT, "line")).alias("first")] if keep_first else []
     common = firsts.groupBy("line_hash").agg(F.count("*").alias("documents"), *first).where(F.col("documents") >= min_documents)
     if keep_first:
