@@ -15,7 +15,6 @@ Only the columns named in the code are read.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -36,7 +35,6 @@ FAMILIES = {
 }
 _FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in langs}
 _BITS = 12
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def features(text: str) -> np.ndarray:
@@ -101,7 +99,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         langs, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        known = [i for i, text in enumerate(texts) if text and _LETTER.search(text)]
+        known = [i for i, text in enumerate(texts) if any(map(str.isalpha, text or ""))]
         if known and self.families.names:
             x = np.stack([features(texts[i]) for i in known])
             best, sure = self.families.predict(x)

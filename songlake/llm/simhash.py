@@ -176,12 +176,11 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_b
     """One document of each group, with all its columns: the one that names it, or any if none has
     an id. Of different texts with that id one stays, and rows that repeat its id and text go."""
     checkpoint_root(docs.sparkSession)
-    text_hash = F.xxhash64("text")
-    coded = fingerprints(docs.select(F.col("doc_id").cast("long"), text_hash.alias("text_hash"), "text"), shingle_words).checkpoint()
+    coded = fingerprints(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"), shingle_words).checkpoint()
     naming = with_components(coded, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     chosen = naming.groupBy("component").agg(F.min("doc_id").alias("kept_id"), F.min("text_hash").alias("kept_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (text_hash == F.col("kept_hash"))
-    return docs.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    same = F.col("own.doc_id").eqNullSafe(F.col("chosen.kept_id")) & (F.xxhash64("own.text") == F.col("chosen.kept_hash"))
+    return docs.alias("own").join(chosen.alias("chosen"), same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

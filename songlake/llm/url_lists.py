@@ -37,9 +37,10 @@ def host_of(url: Column) -> Column:
 
 
 def patterns_of(url: Column, host: Column) -> Column:
-    """Every pattern that would cover a URL: its domains, each alone and with each start of the path."""
+    """Every pattern that would cover a URL: its domains, each alone and with each start of the path.
+    The last label (``com``) counts as a domain only if the host has no other."""
     labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    domains = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     path = F.regexp_extract(F.lower(url), r"^[^:]+://[^/?#]*/([^?#]*)", 1)
     steps = F.split(path, "/")
     starts = F.transform(F.sequence(F.lit(0), F.size(steps) - 1), lambda n: F.concat(F.lit("/"), F.array_join(F.slice(steps, 1, n), "/"), F.when(n > 0, "/").otherwise("")))
@@ -53,9 +54,11 @@ def filter_captures(captures: DataFrame, log: DataFrame) -> DataFrame:
     capture = ["page_id", "url", "fetched_at"]
     captures = captures.select(*capture)
     month = F.date_trunc("month", "fetched_at")
-    last = captures.agg(F.max("fetched_at").alias("last"))
-    months = F.sequence(F.date_trunc("month", "valid_from"), F.date_trunc("month", F.least("valid_to", "last")), F.expr("INTERVAL 1 MONTH"))
-    entries = validity_intervals(log).crossJoin(F.broadcast(last)).where("valid_from <= last").withColumn("month", F.explode(months)).drop("last")
+    # Entries are repeated only for months that captures have: a single row holds these, at most
+    # twelve for every year that a time stamp can name.
+    seen = captures.agg(F.collect_set(month).alias("seen"))
+    in_months = F.filter("seen", lambda m: (m >= F.date_trunc("month", "valid_from")) & (F.col("valid_to").isNull() | (m < F.col("valid_to"))))
+    entries = validity_intervals(log).crossJoin(F.broadcast(seen)).withColumn("month", F.explode(in_months)).drop("seen")
 
     asked = captures.withColumn("month", month).withColumn("pattern", F.explode_outer(patterns_of(F.col("url"), host_of(F.col("url")))))
     in_force = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))

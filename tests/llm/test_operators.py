@@ -191,7 +191,8 @@ def test_one_document_stays_of_each_group_whatever_its_ids(spark):
     rng = np.random.default_rng(6)
     a, b, c = (" ".join(f"w{n}" for n in rng.integers(0, 10_000, 400)) for _ in range(3))
     rows = [(None, a), (None, b), (None, f"{b} "), (5, f"{b}\n"), (7, c), (7, f"{c} "), (7, a.upper()), (None, "x y z"), (None, "x  y z"), (None, "x y z")]
-    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    clashing = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"kept_id": F.lit(1), "kept_hash": F.lit(2), "component": F.lit(3)})
+    kept = simhash.one_of_each_group(clashing).collect()
     assert sorted((row.doc_id or 0, " ".join(row.text.lower().split())) for row in kept) == sorted([(5, b), (7, c), (7, a), (0, "x y z")])
 
 
@@ -233,6 +234,13 @@ def test_texts_without_letters_have_no_language(docs):
     assert all((row.lang_pred == "und") == (not any(c.isalpha() for c in texts[i].text or "")) for i, row in found.items())
 
 
+def test_numerals_are_no_letters():
+    x = np.stack([language.features(text) for text in ("the cat", "le chat")])
+    model = language.LanguageModel.fit(x, np.array(["en", "fr"]))
+    langs, scores = model.predict(["½ ²", "① Ⅷ _", "4 x", None, ""])
+    assert [lang == "und" for lang in langs] == [score == 0 for score in scores] == [True, True, False, True, True]
+
+
 def test_documents_stay_when_no_language_is_labelled(spark, docs, texts):
     import corpus_pipeline
 
@@ -252,6 +260,13 @@ def test_lists_apply_as_of_the_fetch_time(spark):
     assert {row.page_id for row in found.where("blocked").collect()} == {2, 3, 5, 7} and found.count() == len(captures)
 
 
+def test_a_far_fetch_time_does_not_multiply_the_list(spark):
+    log = spark.createDataFrame([(f"s{i}.com", "spam", datetime(2024, 1, 1), True) for i in range(50)] + [("com", "spam", datetime(2024, 1, 1), True)], "pattern string, category string, changed_at timestamp, listed boolean")
+    captures = spark.createDataFrame([(1, "http://s1.com", datetime(9999, 1, 2)), (2, "http://s2.com", datetime(2024, 1, 1)), (3, "http://x.com", datetime(2024, 2, 1)), (4, "http://com", datetime(2024, 2, 1))], "page_id long, url string, fetched_at timestamp")
+    found = url_lists.filter_captures(captures, log)
+    assert {row.page_id for row in found.where("blocked").collect()} == {1, 2, 4}
+
+
 def test_empty_tables_give_empty_tables(spark, docs, spec):
     none = docs.where("false")
     for result in (
