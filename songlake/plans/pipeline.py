@@ -9,7 +9,8 @@ output table, so an empty or missing input never replaces good tables with empty
 
 from __future__ import annotations
 
-import time
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +23,14 @@ from songlake.sources.json_scan import scan_file_sample, scan_log_json, scan_son
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
 USERS_STATE_DIR = "_state/users_latest"
+USERS_STATE_SLOTS = ("a", "b")
 
 
 class EmptyInputError(ValueError):
     """An input folder holds no records; the stage refuses to overwrite its tables."""
 
 
-def _stage(df: DataFrame, name: str, spark: SparkSession) -> tuple[DataFrame, int, str]:
+def stage_rows(df: DataFrame, name: str, spark: SparkSession) -> tuple[DataFrame, int, str]:
     """Write ``df`` once to a fresh scratch folder; return the staged rows read back, their
     number (from the Parquet footers) and the folder."""
     path = scratch_path(spark, name)
@@ -37,7 +39,7 @@ def _stage(df: DataFrame, name: str, spark: SparkSession) -> tuple[DataFrame, in
     return staged, staged.count(), path
 
 
-def _drop_scratch(spark: SparkSession, path: str) -> None:
+def drop_scratch(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder that this run created, on whatever storage it lies."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
@@ -48,18 +50,30 @@ def _refuse_empty(records: DataFrame, what: str) -> None:
         raise EmptyInputError(f"the {what} input holds no records")
 
 
-def _write_users_state(state: DataFrame, output_root: str) -> DataFrame:
-    """Write each identity's latest play as a new generation and return it, read back. Earlier
-    generations stay, so a write that fails loses nothing."""
-    path = f"{output_root.rstrip('/')}/{USERS_STATE_DIR}/generation={time.time_ns()}"
+def _users_state_slots(spark: SparkSession, output_root: str) -> dict[str, int]:
+    """The two folders that may hold each identity's latest play, and when their last write was
+    completed (-1: never). The one written last comes first."""
+    written = {}
+    for slot in USERS_STATE_SLOTS:
+        path = f"{output_root.rstrip('/')}/{USERS_STATE_DIR}/{slot}"
+        mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        files = mark.getFileSystem(spark._jsc.hadoopConfiguration())
+        written[path] = files.getFileStatus(mark).getModificationTime() if files.exists(mark) else -1
+    return dict(sorted(written.items(), key=lambda item: -item[1]))
+
+
+def write_users_state(state: DataFrame, output_root: str) -> DataFrame:
+    """Write each identity's latest play and return it, read back. It replaces the older of two
+    copies, so a write that fails loses nothing, and a merge reads one copy only."""
+    path = [*_users_state_slots(state.sparkSession, output_root)][-1]
     write_parquet(state, path)
     return state.sparkSession.read.schema(state.schema).parquet(path)
 
 
-def _read_users_state(spark: SparkSession, output_root: str) -> DataFrame:
-    generations = spark.read.parquet(f"{output_root.rstrip('/')}/{USERS_STATE_DIR}")
-    latest = generations.agg(F.max("generation")).first()[0]
-    return generations.where(F.col("generation") == latest).drop("generation")
+def users_state_copies(spark: SparkSession, output_root: str) -> list[DataFrame]:
+    """The complete copies, the latest first. Which one that is does not depend on their rows, as a
+    log without plays leaves none."""
+    return [spark.read.parquet(path) for path, written in _users_state_slots(spark, output_root).items() if written >= 0]
 
 
 def _count(spark: SparkSession, output_root: str, table: str) -> int:
@@ -87,7 +101,7 @@ def build_catalog_tables(
     large folder (the unknown year holds a large share of the catalog) is split over
     several tasks and files instead of one. Returns the row counts and the two written
     tables, read back, for the log stage."""
-    staged, raw_rows, scratch = _stage(song_raw, "catalog-stage", spark)
+    staged, raw_rows, scratch = stage_rows(song_raw, "catalog-stage", spark)
     try:
         if raw_rows == 0 and not allow_empty:
             raise EmptyInputError("the catalog input holds no records")
@@ -99,7 +113,7 @@ def build_catalog_tables(
         )
         write_parquet(star.artists_dimension(staged), table_path(output_root, "artists"))
     finally:
-        _drop_scratch(spark, scratch)
+        drop_scratch(spark, scratch)
     songs = read_back(spark, output_root, "songs")
     artists = read_back(spark, output_root, "artists")
     counts = [("song_raw", raw_rows), ("songs", songs.count()), ("artists", artists.count())]
@@ -138,7 +152,7 @@ def _users_state(plays: DataFrame) -> DataFrame:
     return star.latest_levels(plays).select(*_USERS_STATE_COLS)
 
 
-def _log_staging(log_raw: DataFrame) -> DataFrame:
+def log_staging(log_raw: DataFrame) -> DataFrame:
     """Every log row with the columns users and songplays need; the builders apply the play
     filter, which the staged Parquet answers from its column statistics."""
     return log_raw.select(
@@ -156,19 +170,19 @@ def build_log_tables(
     allow_empty: bool = False,
 ) -> list[tuple[str, int]]:
     """Build users, songplays and time from parsed log records and write them."""
-    staged, raw_rows, scratch = _stage(_log_staging(log_raw), "log-stage", spark)
+    staged, raw_rows, scratch = stage_rows(log_staging(log_raw), "log-stage", spark)
     plays = star.song_plays(staged)
     try:
         if raw_rows == 0 and not allow_empty:
             raise EmptyInputError("the activity log input holds no records")
-        state = _write_users_state(_users_state(plays), output_root)
+        state = write_users_state(_users_state(plays), output_root)
         write_parquet(state.select(*USER_IDENTITY, "level"), table_path(output_root, "users"))
         fact = star.songplays_fact(star.staged_plays(plays), star.song_lookup(songs, artists))
         write_parquet(fact.select(*SONGPLAYS_COLUMNS), table_path(output_root, "songplays"), ("year", "month"))
         written = read_back(spark, output_root, "songplays")
         write_parquet(star.time_dimension(written), table_path(output_root, "time"), ("year", "month"))
     finally:
-        _drop_scratch(spark, scratch)
+        drop_scratch(spark, scratch)
     return [
         ("log_raw", raw_rows),
         ("users", _count(spark, output_root, "users")),
@@ -210,16 +224,14 @@ def refresh_star_schema(
 # --- incremental merge -------------------------------------------------------------------
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
-    cond = None
-    for c in cols:
-        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, "left_anti")
+def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
+    """A 'left_semi' or 'left_anti' join on ``cols`` in which NULL equals NULL."""
+    other = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols))
+    return left.join(other, same, how)
 
 
-def _month_filter(months: list[tuple]) -> F.Column:
+def in_months(months: list[tuple]) -> F.Column:
     cond = F.lit(False)
     for y, m in months:
         y_ok = F.col("year").isNull() if y is None else F.col("year") == y
@@ -242,29 +254,29 @@ def merge_log_batch(spark: SparkSession, batch_root: str, output_root: str) -> D
     root = output_root.rstrip("/")
     songs = read_back(spark, root, "songs")
     artists = read_back(spark, root, "artists")
-    staged, _, scratch = _stage(_log_staging(scan_log_json(spark, batch_root)), "merge-batch", spark)
+    staged, _, scratch = stage_rows(log_staging(scan_log_json(spark, batch_root)), "merge-batch", spark)
     plays = star.song_plays(staged)
     staged_paths = [scratch]
     try:
         # Users: previous state and the batch's latest per identity, best of both.
-        merged = _users_state(_read_users_state(spark, root).unionByName(_users_state(plays)))
-        new_state = _write_users_state(merged, root)
+        merged = _users_state(users_state_copies(spark, root)[0].unionByName(_users_state(plays)))
+        new_state = write_users_state(merged, root)
         write_parquet(new_state.select(*USER_IDENTITY, "level"), table_path(root, "users"))
 
         # Fact and time: append only rows the fact does not hold yet, in the months touched.
         batch_fact = star.songplays_fact(star.staged_plays(plays), star.song_lookup(songs, artists))
-        batch_fact, _, fact_scratch = _stage(batch_fact.select(*SONGPLAYS_COLUMNS), "merge-fact", spark)
+        batch_fact, _, fact_scratch = stage_rows(batch_fact.select(*SONGPLAYS_COLUMNS), "merge-fact", spark)
         staged_paths.append(fact_scratch)
         months = [(r.year, r.month) for r in batch_fact.select("year", "month").distinct().collect()]
         if months:
-            existing = read_back(spark, root, "songplays").where(_month_filter(months))
-            fresh, n_fresh, fresh_scratch = _stage(_null_safe_anti(batch_fact, existing, FACT_TUPLE), "merge-new", spark)
+            existing = read_back(spark, root, "songplays").where(in_months(months))
+            fresh, n_fresh, fresh_scratch = stage_rows(null_safe_join(batch_fact, existing, FACT_TUPLE, "left_anti"), "merge-new", spark)
             staged_paths.append(fresh_scratch)
             if n_fresh:
                 write_parquet(fresh, table_path(root, "songplays"), ("year", "month"), mode="append")
-            months_of_fact = read_back(spark, root, "songplays").where(_month_filter(months))
+            months_of_fact = read_back(spark, root, "songplays").where(in_months(months))
             write_parquet(star.time_dimension(months_of_fact), table_path(root, "time"), ("year", "month"), only_these_folders=True)
     finally:
         for p in staged_paths:
-            _drop_scratch(spark, p)
+            drop_scratch(spark, p)
     return read_back(spark, root, "users")
