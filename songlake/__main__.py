@@ -1,9 +1,10 @@
-"""``python -m songlake INPUT_ROOT OUTPUT_ROOT``: load the raw files into the star schema."""
+"""``python -m songlake [--documented] INPUT_ROOT OUTPUT_ROOT``: load the raw files into the star schema."""
 
 from __future__ import annotations
 
 import argparse
 
+from songlake.plans.documented import refresh_documented_schema
 from songlake.plans.pipeline import refresh_star_schema
 from songlake.session import build_session
 
@@ -12,9 +13,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(prog="songlake", description="Load song_data/ and log_data/ JSON into the five star-schema tables.")
     parser.add_argument("input_root", help="URI of the folder that holds song_data/ and log_data/")
     parser.add_argument("output_root", help="URI of the folder for the tables")
+    parser.add_argument("--documented", action="store_true", help="write unique keys, songplay_id and the documented column names")
     args = parser.parse_args()
     spark = build_session()
-    refresh_star_schema(spark, args.input_root, args.output_root).show(truncate=False)
+    refresh = refresh_documented_schema if args.documented else refresh_star_schema
+    refresh(spark, args.input_root, args.output_root).show(truncate=False)
     spark.stop()
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from songlake.operators import connected_components
 from songlake.plans import star
 from songlake.sources.tables import read_inputs
 
@@ -70,6 +71,24 @@ def catalog_conflict_report(song_raw: DataFrame) -> DataFrame:
 # --- jobs --------------------------------------------------------------------------------
 
 
+def canonical_song_ids(song_raw: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each song id with the smallest id of the same song (``canonical_id``) and how many ids that
+    song has. Ids belong together if any of their lookup rows agree in title and artist name, but for
+    case and outer blanks, and in duration; and such links chain.
+
+    All ids of one such text are linked to the smallest of them, so a text with many ids gives no
+    more links than ids."""
+    text = [F.lower(F.trim("title")).alias("title"), F.lower(F.trim("artist_name")).alias("artist_name"), "duration"]
+    named = lookup.select("song_id", *text).dropna().distinct()
+    same = ["title", "artist_name", "duration"]
+    hubs = named.groupBy(*same).agg(F.min("song_id").alias("hub"), F.count("*").alias("ids")).where("ids > 1")
+    links = named.join(hubs, same).where("song_id != hub").select(F.col("song_id").alias("a"), F.col("hub").alias("b"))
+    groups = connected_components(links).withColumnsRenamed({"node": "song_id", "component": "canonical_id"})
+    sizes = groups.groupBy("canonical_id").agg(F.count("*").alias("group_size"))
+    found = song_raw.select("song_id").distinct().join(groups.join(sizes, "canonical_id"), "song_id", "left")
+    return found.select("song_id", F.coalesce("canonical_id", "song_id").alias("canonical_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+
+
 def catalog_year_distribution_job(spark, data_dir: str) -> DataFrame:
     """Catalog profile by release year."""
     return catalog_year_distribution(star.songs_dimension(read_inputs(spark, data_dir)[1]))
@@ -89,3 +108,9 @@ def artist_name_variants_job(spark, data_dir: str) -> DataFrame:
 def catalog_conflict_report_job(spark, data_dir: str) -> DataFrame:
     """Song ids whose records disagree."""
     return catalog_conflict_report(read_inputs(spark, data_dir)[1])
+
+
+def canonical_song_ids_job(spark, data_dir: str) -> DataFrame:
+    """One canonical id for every song id of the catalog."""
+    catalog = read_inputs(spark, data_dir)[1]
+    return canonical_song_ids(catalog, star.build_lookup(catalog))

@@ -1,5 +1,6 @@
 """Reusable DataFrame operators: deduplication, top-1 and top-k, ordered sequences, keys."""
 
+from songlake.operators.components import connected_components
 from songlake.operators.dedup import (
     asc_nulls_last,
     desc_nulls_last,
@@ -21,6 +22,7 @@ from songlake.operators.topk import top_k
 
 __all__ = [
     "asc_nulls_last",
+    "connected_components",
     "day_bucket",
     "desc_nulls_last",
     "distinct_rows",

@@ -45,7 +45,7 @@ def drop_scratch(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def _refuse_empty(records: DataFrame, what: str) -> None:
+def refuse_empty(records: DataFrame, what: str) -> None:
     if records.isEmpty():
         raise EmptyInputError(f"the {what} input holds no records")
 
@@ -214,8 +214,8 @@ def refresh_star_schema(
     are looked at before the first write, so a refused run leaves all tables as they were."""
     use_utc(spark)
     catalog, log = scan_song_json(spark, input_root), scan_log_json(spark, input_root)
-    _refuse_empty(catalog, "catalog")
-    _refuse_empty(log, "activity log")
+    refuse_empty(catalog, "catalog")
+    refuse_empty(log, "activity log")
     cat_counts, songs, artists = build_catalog_tables(spark, catalog, output_root, one_file_per_folder=songs_one_file_per_year)
     log_counts = build_log_tables(spark, log, output_root, songs, artists)
     return _counts_frame(spark, cat_counts + log_counts)
