@@ -8,17 +8,18 @@ reads (``_year=2001``); the glob filter keeps ``.json`` only, and recursive look
 parallel file index, never by a loop on the Spark driver.
 
 Records are parsed with a fixed schema: a field whose value does not fit its type becomes NULL,
-and a line that is not exactly one JSON object becomes an all-NULL row. Blank lines are skipped.
+and a line that is not exactly one JSON object becomes an all-NULL row. Blank lines are skipped. A
+number in a text field gives its text as written. Streams read their files by the same rules.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from songlake.schemas import LOG_SCHEMA, SONG_SCHEMA
-from songlake.session import local_path
+from songlake.session import local_path, scratch_path
 
 SONG_DIR = "song_data"
 LOG_DIR = "log_data"
@@ -59,7 +60,7 @@ def scan_json(spark: SparkSession, folder: str, schema: T.StructType) -> DataFra
 
     Raises an error when the folder does not exist.
     """
-    return _records(scan_lines(spark, folder), schema)
+    return records(scan_lines(spark, folder), schema)
 
 
 def scan_song_json(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +81,19 @@ def _visible(file_path: Column, folder: str) -> Column:
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every text line of the scanned files with its file path (``file_path, value``)."""
-    lines = _reader(spark).text(folder).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    return visible_lines(_reader(spark).text(folder), folder)
+
+
+def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same lines as a stream, from files as they land."""
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return visible_lines(reader.text(folder), folder)
+
+
+def visible_lines(texts: DataFrame, folder: str) -> DataFrame:
+    lines = texts.select(F.col("_metadata.file_path").alias("file_path"), "value")
     return lines.where(_visible(F.col("file_path"), folder))
 
 
@@ -90,10 +103,43 @@ def _is_one_object(body: Column, schema: T.StructType) -> Column:
     return F.coalesce(body.rlike(r"^\s*\{") & (F.size(listed) == 1), F.lit(False))
 
 
-def _records(lines: DataFrame, schema: T.StructType) -> DataFrame:
+def _text_fields(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def _unquoted_texts(body: Column, schema: T.StructType) -> Column:
+    """The line as a variant if some text field may hold anything but a text or null, else NULL. Few
+    lines do, and only these need a second look."""
+    unquoted = rf'"(?:{"|".join(_text_fields(schema))})"\s*:\s*[^"n\s]'
+    return F.when(body.rlike(unquoted), F.try_parse_json(body))
+
+
+def _kind(variant: Column, name: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(variant, f"$.{name}", "variant"))
+
+
+def _is_no_text(variant: Column, name: str) -> Column:
+    """Whether a field holds a truth value, a list or an object."""
+    return F.coalesce(_kind(variant, name).rlike("^(BOOLEAN|ARRAY|OBJECT)"), F.lit(False))
+
+
+def _text_value(name: str) -> Column:
+    """A text field of the parsed ``record``; numbers are taken from the line itself, as parsing
+    rewrites them (1.50 to 1.5)."""
+    parsed = F.col("record")[name]
+    number = F.regexp_extract("value", rf'"{name}"\s*:\s*(-?[0-9][-+.0-9eE]*)', 1)
+    is_number = _kind(F.col("unquoted"), name).rlike("^(BIGINT|DECIMAL|DOUBLE)") & (number != "")
+    careful = F.when(is_number, number).when(~_is_no_text(F.col("unquoted"), name), parsed)
+    return F.when(F.col("unquoted").isNull(), parsed).otherwise(careful)
+
+
+def records(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """The records of text lines (``value``) with the fields of ``schema``."""
     body = F.col("value")
     record = F.when(_is_one_object(body, schema), F.from_json(body, schema))
-    return lines.where(body.rlike(r"\S")).select(record.alias("record")).select("record.*")
+    parsed = lines.where(body.rlike(r"\S")).select("value", record.alias("record"), _unquoted_texts(body, schema).alias("unquoted"))
+    texts = set(_text_fields(schema))
+    return parsed.select(*[F.when(F.col("record").isNotNull(), _text_value(n) if n in texts else F.col("record")[n]).alias(n) for n in schema.fieldNames()])
 
 
 def json_file_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +173,7 @@ def scan_file_sample(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     paths = first_files(spark, dataset_path(root, SONG_DIR), n)
     if not paths:
         return spark.createDataFrame([], SONG_SCHEMA)
-    return _records(spark.read.text(paths), SONG_SCHEMA)
+    return records(spark.read.text(paths), SONG_SCHEMA)
 
 
 def _with_corrupt_column(schema: T.StructType) -> T.StructType:
@@ -146,19 +192,19 @@ def _classify(body: Column, schema: T.StructType) -> Column:
     typed = _with_corrupt_column(schema)
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     typed_bad = F.from_json(body, typed, opts)[_CORRUPT].isNotNull()
+    unquoted = _unquoted_texts(body, schema)
+    for name in _text_fields(schema):
+        typed_bad = typed_bad | _is_no_text(unquoted, name)
     return F.when(~_is_one_object(body, schema), F.lit("not_json")).when(typed_bad, F.lit("bad_type"))
 
 
-def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the scanned files with its 1-based line number: ``file_path, line_no,
-    body``. Each file is read whole by one task (line numbers need the file's start), so
-    this suits landing files of ordinary size; the record scans above split large files."""
-    files = _reader(spark).text(folder, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"), "value"
-    )
-    lines = files.select("file_path", F.posexplode(F.split("value", "\r?\n", -1)).alias("i", "body"))
-    # A file ending in a line break leaves one empty piece after it, which is not a line.
-    return lines.select("file_path", (F.col("i") + 1).cast("long").alias("line_no"), "body")
+def _judged_lines(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Every line of the scanned files by its place (``file_path, split, at``), with the reason and
+    text of bad ones."""
+    place = [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("at")]
+    lines = _reader(spark).text(folder).select(*place, "value").where(_visible(F.col("file_path"), folder))
+    judged = lines.withColumn("reason", F.when(F.col("value").rlike(r"\S"), _classify(F.col("value"), schema)))
+    return judged.select("file_path", "split", "at", "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("body"))
 
 
 def corrupt_records(spark: SparkSession, root: str) -> DataFrame:
@@ -167,15 +213,21 @@ def corrupt_records(spark: SparkSession, root: str) -> DataFrame:
     Catalog files are checked against the 10 catalog fields and log files against the 18 log
     fields. Reason 'not_json' marks a line that is not one complete JSON object; 'bad_type'
     one where a field holds a value its type cannot take. Blank lines are not records.
+
+    Large files are read in splits. A line's number is its place in its split plus the lines of
+    earlier splits, so the judgement of all lines is kept once under ``spark.checkpoint.dir``, and the
+    number of lines per split is counted from there.
     """
-    parts = []
-    for dataset, schema in ((SONG_DIR, SONG_SCHEMA), (LOG_DIR, LOG_SCHEMA)):
-        lines = numbered_lines(spark, dataset_path(root, dataset)).where(F.col("body").rlike("\\S"))
-        parts.append(lines.withColumn("reason", _classify(F.col("body"), schema)))
-    bad = parts[0].unionByName(parts[1]).where(F.col("reason").isNotNull())
-    return bad.select(
-        relative_path(F.col("file_path"), root).alias("path"), "line_no", "reason", "body"
-    )
+    judged = _judged_lines(spark, dataset_path(root, SONG_DIR), SONG_SCHEMA).union(_judged_lines(spark, dataset_path(root, LOG_DIR), LOG_SCHEMA))
+    path = scratch_path(spark, "judged-lines")
+    judged.write.parquet(path)
+    judged = spark.read.schema(judged.schema).parquet(path)
+    splits = judged.groupBy("file_path", "split").agg(F.min("at").alias("first"), F.count("*").alias("lines"))
+    earlier = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.withColumn("before", F.coalesce(earlier, F.lit(0)))
+    bad = judged.where("reason IS NOT NULL").join(splits, ["file_path", "split"])
+    line_no = (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no")
+    return bad.select(relative_path(F.col("file_path"), root).alias("path"), line_no, "reason", "body")
 
 
 def quarantine_corrupt_records(
@@ -192,5 +244,5 @@ def quarantine_corrupt_records(
     for dataset, schema in ((SONG_DIR, SONG_SCHEMA), (LOG_DIR, LOG_SCHEMA)):
         lines = scan_lines(spark, dataset_path(root, dataset)).where(F.col("value").rlike("\\S"))
         ok = lines.where(_classify(F.col("value"), schema).isNull())
-        good.append(ok.select(F.from_json("value", schema).alias("r")).select("r.*"))
+        good.append(records(ok, schema))
     return good[0], good[1]

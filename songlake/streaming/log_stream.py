@@ -27,21 +27,14 @@ from songlake.plans import star
 from songlake.schemas import FACT_TUPLE, LOG_SCHEMA, SONGPLAYS_COLUMNS, SONGPLAYS_SCHEMA
 from songlake.session import use_utc
 from songlake.sinks.parquet import read_back, write_parquet
+from songlake.sources.json_scan import records, stream_lines
 
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
 def log_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New activity records under ``log_dir`` (any depth, ``*.json``) as a stream."""
-    reader = (
-        spark.readStream.schema(LOG_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
-        .option("mode", "PERMISSIVE")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.json(log_dir)
+    return records(stream_lines(spark, log_dir, max_files_per_trigger), LOG_SCHEMA)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:

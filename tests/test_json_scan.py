@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from songlake.sources import json_scan
+from songlake.streaming import log_stream
 
 # Made-up files for the test; bad lines are corrupted on purpose.
 FILES = {
@@ -25,6 +26,7 @@ FILES = {
     "log_data/2018/11/e.json": '{"userId":"1","ts":1542241826796,"page":"NextSong"}\n'
                                '{"userId":"2","ts":"yesterday"}\n{"userId":"3","ts":1\n\n'
                                '{"UserId":"4","ts":5,"extra":{"x":[1]}}\n',
+    "log_data/_day=1/h.json": '{"userId":"hidden"}\n',
     "log_data/notes.txt": "delivered late\n",
 }
 
@@ -109,3 +111,39 @@ def test_only_lines_of_one_object_are_records(spark, tmp_path):
     rows = json_scan.scan_song_json(spark, str(tmp_path)).collect()
     assert sorted(r.song_id or "" for r in rows) == ["", "", "", "", "A", "G"]
     assert [r.path for r in json_scan.json_file_inventory(spark, str(tmp_path)).collect()] == ["song_data/a b/one.json"]
+
+
+def _lines(tmp_path, name: str, lines: list[str]) -> str:
+    for dataset in ("song_data", "log_data"):
+        (tmp_path / dataset).mkdir(exist_ok=True)
+    (tmp_path / name).write_text("\n".join(lines) + "\n")
+    return str(tmp_path)
+
+
+def test_text_fields_take_texts_and_numbers_as_written(spark, tmp_path):
+    values = {'"a"': "a", "1.50": "1.50", "1e3": "1e3", "-7": "-7", "12345678901234567890123456789012345678901234567890": "12345678901234567890123456789012345678901234567890",
+              "true": None, '{"a":1}': None, "[1]": None, "null": None, '"true"': "true", '"\\"title\\": 5"': '"title": 5'}
+    root = _lines(tmp_path, "song_data/x.json", [f'{{"year":{n},"title": {value},"artist_name":"n"}}' for n, value in enumerate(values)])
+    got = {row.year: row.title for row in json_scan.scan_song_json(spark, root).collect()}
+    assert got == dict(enumerate(values.values()))
+    bad = sorted((row.line_no, row.reason) for row in json_scan.corrupt_records(spark, root).collect())
+    assert bad == [(n + 1, "bad_type") for n, value in enumerate(values) if value in ("true", '{"a":1}', "[1]")]
+
+
+def test_line_numbers_go_on_over_the_splits_of_a_file(spark, tmp_path):
+    root = _lines(tmp_path, "log_data/x.json", ["not json" if n % 7 == 3 else "" if n % 7 == 5 else f'{{"ts":{n}}}' for n in range(1, 500)])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        assert json_scan.scan_lines(spark, root).rdd.getNumPartitions() > 5
+        found = json_scan.corrupt_records(spark, root).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(row.line_no for row in found) == [n for n in range(1, 500) if n % 7 == 3]
+
+
+def test_streams_read_what_scans_read(spark, root, tmp_path):
+    stream = log_stream.log_stream(spark, f"{root}/log_data")
+    stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start(str(tmp_path / "out")).awaitTermination()
+    streamed, scanned = spark.read.parquet(str(tmp_path / "out")), json_scan.scan_log_json(spark, root)
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, scanned.collect()))
