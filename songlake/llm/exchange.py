@@ -6,6 +6,10 @@ distinct keys: the keys, 64-bit hashes, are cut into ranges (shelves), and a row
 of one block for one shelf as an array. A shelf merges the arrays of all blocks and sends each an
 array of answers in the order of its keys. A key that stands everywhere is thus asked about once
 per block, so it weighs on no task more than others.
+
+A shelf takes the keys of ``SHELF_BLOCKS`` blocks' worth of text, so that its memory is bounded. The
+more blocks there are, the fewer keys a row carries, down to one; a block never writes more rows than
+it has keys.
 """
 
 from __future__ import annotations
@@ -19,24 +23,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
+SHELF_BLOCKS = 4
 QUESTION = "shelf int, block int, level int, keys binary, facts binary"
 ANSWER = "shelf int, block int, level int, answers binary"
 
 
 def in_blocks(docs: DataFrame, *columns: str) -> tuple[DataFrame, int]:
     """The columns of ``docs`` with a ``block`` of about ``BLOCK_BYTES`` of text, each block in
-    one partition; and the number of blocks."""
+    one partition; and the number of shelves."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block")
-    return docs.select(block, *columns).repartition(min(blocks, 10_000), "block"), blocks
+    return docs.select(block, *columns).repartition(min(blocks, 10_000), "block"), -(-blocks // SHELF_BLOCKS)
 
 
 def shelve(docs_of_block: pa.Table, level: int, keys: np.ndarray, facts: np.ndarray, shelves: int) -> pa.Table:
     """Rows of ``QUESTION`` for a block's sorted, distinct ``keys`` and an array of facts on each."""
     block = docs_of_block["block"][0].as_py()
-    bounds = shelf_bounds(keys, shelves)
-    rows = [(shelf, block, level, pack_keys(keys[a:b]), zlib.compress(facts[a:b].tobytes(), 1)) for shelf, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
+    shelf_of = (keys >> np.uint64(32)) * np.uint64(shelves) >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(shelf_of, prepend=shelves))
+    rows = [(shelf, block, level, pack_keys(keys[a:b]), zlib.compress(facts[a:b].tobytes(), 1)) for shelf, a, b in zip(shelf_of[starts].tolist(), starts, [*starts[1:], len(keys)])]
     kinds = {"shelf": pa.int32(), "block": pa.int32(), "level": pa.int32(), "keys": pa.binary(), "facts": pa.binary()}
     return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds.values())], [*kinds])
 
@@ -51,11 +57,6 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def shelf_bounds(keys: np.ndarray, shelves: int) -> np.ndarray:
-    edges = np.array([(shelf << 64) // shelves for shelf in range(1, shelves)], np.uint64)
-    return np.array([0, *np.searchsorted(keys, edges), len(keys)])
-
-
 def answer(questions: DataFrame, merge: Callable[[np.ndarray, bytes, np.ndarray], np.ndarray]) -> DataFrame:
     """Rows of ``ANSWER``: ``merge`` gets all keys that a shelf has at one level, their facts and
     the block that each comes from, and returns an array with an answer for each."""

@@ -11,6 +11,7 @@ from collections import Counter
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -102,6 +103,17 @@ def test_sequences_have_little_padding(spark):
     assert packed.length.sum() > 0.98 * packing.SEQUENCE_TOKENS * packed.sequence_id.nunique()
 
 
+def test_a_block_writes_no_row_without_keys():
+    keys = np.unique(np.random.default_rng(13).integers(0, 1 << 64, 1000, dtype=np.uint64))
+    block = pa.table({"block": [7]})
+    for shelves in (1, 10, 1 << 30):
+        rows = exchange.shelve(block, 1, keys, keys, shelves)
+        assert len(rows) <= min(shelves, len(keys))
+        assert np.concatenate([exchange.unpack_keys(k) for k in rows["keys"].to_pylist()]).tolist() == keys.tolist()
+        assert rows["shelf"].to_pylist() == sorted({int(key) * shelves >> 64 for key in keys.tolist()})
+    assert len(exchange.shelve(block, 1, keys[:0], keys[:0], 5)) == 0
+
+
 def test_repeated_windows_go_as_in_a_plain_walk(docs, texts, monkeypatch):
     monkeypatch.setattr(exchange, "BLOCK_BYTES", 20_000)
     seen, found = set(), by_id(substrings.repeat_digests(docs))
