@@ -4,11 +4,11 @@ The automaton has a state for each word just read. Its arcs are the pairs of wor
 training; a state's failure arc leads to the root state, which has an arc for every known word
 and one for any unknown word. Weights are log10 probabilities with Dirichlet smoothing: a pair
 counts as ``c(pair) + m * p(word)`` of ``c(state) + m`` cases, so that ``m / (c(state) + m)`` is
-the failure arc's share. The state after a word is that word, so a text's path is known from its
-words, and the weights along it are looked up and summed for a whole block of texts at once.
+the failure arc's share. A text is scored in one walk from left to right, which carries the state
+and adds up the weights of the arcs it takes.
 
-No task holds the automaton: each block of documents asks for the counts of its own words and
-pairs (see ``exchange``), which is the part of the automaton that its texts run through.
+No task holds the whole automaton: each block of documents asks for the counts of its own words and
+pairs (see ``exchange``) and builds the part of the automaton that its texts can reach.
 
 Words are runs of bytes other than ASCII white space, with A-Z in lower case; an end closes each
 text and counts as a word. Defined results: a NULL or empty text is the end alone; repeated rows
@@ -18,6 +18,7 @@ count again; without training texts every word is unknown, with probability 1.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,36 @@ class Path:
         return np.add.reduceat(values, np.cumsum(self.lengths) - self.lengths)
 
 
+class Automaton:
+    """States, arcs and failure arcs over the words of a block, which are numbered from 0.
+
+    State ``w`` stands for word ``w`` just read. ``arcs`` holds the weight of each arc under its state
+    and word, ``failure`` that of each state's arc to the root, and ``root`` those of the root's own arcs.
+    A word never seen in training leads to a state without arcs, left at no cost."""
+
+    def __init__(self, path: Path, words: np.ndarray, pairs: np.ndarray, root: np.ndarray, smoothing: float):
+        """``words`` and ``pairs`` are the training counts of the path's distinct words and pairs."""
+        self.root, self.failure = np.log10(root).tolist(), np.log10(smoothing / (words + smoothing)).tolist()
+        states, targets = np.empty_like(pairs), np.empty_like(pairs)
+        states[path.pair], targets[path.pair] = path.state, path.word
+        states, targets, pairs = (of_pair[pairs > 0] for of_pair in (states, targets, pairs))
+        weights = np.log10((pairs + smoothing * root[targets]) / (words[states] + smoothing))
+        self.arcs = dict(zip((states * len(words) + targets).tolist(), weights.tolist()))
+
+    def walk(self, texts: np.ndarray, lengths: np.ndarray, start: int) -> list[float]:
+        """The log10 probability of each text; ``texts`` holds their words one after another."""
+        arcs, failure, root = self.arcs, self.failure, self.root
+        words, scores = iter(memoryview(texts)), []
+        for length in lengths.tolist():
+            state, score = start, 0.0
+            for word in islice(words, length):
+                weight = arcs.get(state * len(root) + word)
+                score += failure[state] + root[word] if weight is None else weight
+                state = word
+            scores.append(score)
+        return scores
+
+
 def score_documents(docs: DataFrame, held_out: Column, smoothing: float = SMOOTHING) -> DataFrame:
     """Rows of ``SCORES``: learn from the documents that are not ``held_out`` and score all.
     ``base_score`` is that of single words with half a count added to each."""
@@ -93,11 +124,12 @@ def score_documents(docs: DataFrame, held_out: Column, smoothing: float = SMOOTH
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         path = Path(table)
         words = answers_of(answers, 1, np.int64)
-        word, state, pair = words[path.word], words[path.state], answers_of(answers, 2, np.int64)[path.pair]
-        root = np.where(word > 0, word, max(types, 1)) / (tokens + max(types, 1))
-        base = np.log10((word + 0.5) / (tokens + 0.5 * (types + 1)))
-        along = np.log10((pair + smoothing * root) / (state + smoothing))
-        columns = [path.lengths, path.per_text((word > 0).astype(np.int64)), np.full(len(table), tokens), path.per_text(base), path.per_text(along)]
+        root = np.where(words > 0, words, max(types, 1)) / (tokens + max(types, 1))
+        base = np.log10((words + 0.5) / (tokens + 0.5 * (types + 1)))[path.word]
+        known = (words > 0).astype(np.int64)[path.word]
+        automaton = Automaton(path, words, answers_of(answers, 2, np.int64), root, smoothing)
+        walked = automaton.walk(path.word, path.lengths, start=path.state[0])
+        columns = [path.lengths, path.per_text(known), np.full(len(table), tokens), path.per_text(base), walked]
         return pa.table([table["doc_id"], table["held_out"], *map(pa.array, columns)], names)
 
     names = [field.split()[0] for field in SCORES.split(", ")]
