@@ -294,15 +294,22 @@ def approx_length_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame
                       F.col("q")[2].alias("p99"))
 
 
-def approx_top_songs(log: DataFrame, k: int = 10) -> DataFrame:
-    """The k most reported (song, artist) pairs in the log, with their play counts.
-
-    Counts are combined per task before the shuffle, so memory per task is bounded by the
-    pairs it sees, and the result is exact (well within the allowed 0.1% of plays)."""
+def approx_top_songs(log: DataFrame, k: int = 10, tracked: int = 10_000, groups: int = 64) -> DataFrame:
+    """The ``k`` most reported (song, artist) pairs in the log, with estimates of their play counts.
+
+    Each task counts into a frequent-items sketch of at most ``tracked`` pairs, so memory does not grow
+    with the number of distinct songs. Sketches are merged within ``groups`` of tasks first, then all
+    together. An estimate is never below the true count, and above it by at most 3.5 / ``tracked`` of
+    all plays; it is exact while the pairs fit in the sketch. Pairs below that error may be left out."""
+    pair = F.to_json(F.struct("song", "artist"))
     plays = log.where(is_play() & F.col("song").isNotNull())
-    counts = plays.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays_est"))
+    plays = plays.select(pair.alias("pair"), (F.spark_partition_id() % groups).alias("tasks"))
+    sketches = plays.groupBy("tasks").agg(F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("sketch"))
+    # Grouping by a constant gives an empty log no row, as an empty set of sketches cannot be merged.
+    found = sketches.groupBy(F.lit(1)).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})").alias("top"))
+    found = found.select(F.inline("top")).select(F.from_json("item", "song string, artist string").alias("pair"), F.col("count").alias("plays_est"))
     order = [F.col("plays_est").desc(), F.col("song").asc(), F.col("artist").asc_nulls_last()]
-    return top_k(counts, order, k).select("rank", "song", "artist", "plays_est")
+    return top_k(found.select("pair.*", "plays_est"), order, k).select("rank", "song", "artist", "plays_est")
 
 
 def session_funnel_by_level(log: DataFrame) -> DataFrame:

@@ -85,11 +85,16 @@ def test_sample_fractions(spark, data_root):
     assert sample.exceptAll(again).count() == 0
 
 
-def test_top_song_estimates_are_exact_counts(inputs):
-    log, _ = inputs
-    top = log_reports.approx_top_songs(log).collect()
-    exact = {(r.song, r.artist): r.n for r in log.where((F.col("page") == "NextSong") & F.col("song").isNotNull())
-             .groupBy("song", "artist").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert [r.rank for r in top] == list(range(1, len(top) + 1))
-    assert all(r.plays_est == exact[(r.song, r.artist)] for r in top)
-    assert min(r.plays_est for r in top) >= sorted(exact.values(), reverse=True)[len(top) - 1]
+def test_top_song_estimates_stay_within_their_bounds(spark):
+    """Plays made up for the test: 30 songs over 20,000 that are played once."""
+    song = F.when(F.col("id") % 3 == 0, F.concat(F.lit('"é" '), F.floor(F.sqrt(F.col("id") % 900)))).otherwise(F.col("id").cast("string"))
+    artist = F.when(F.col("id") % 2 == 0, F.lit("a, b"))
+    log = spark.range(0, 30_000, 1, 7).select(song.alias("song"), artist.alias("artist"), F.lit("NextSong").alias("page"))
+    exact = {(r.song, r.artist): r["count"] for r in log.groupBy("song", "artist").count().collect()}
+    for tracked, error in ((5_000, 0.001 * 30_000), (30_000, 0)):
+        top = log_reports.approx_top_songs(log, tracked=tracked, groups=3).collect()
+        assert [r.rank for r in top] == list(range(1, 11))
+        assert all(0 <= r.plays_est - exact[r.song, r.artist] <= error for r in top)
+        least = sorted(exact.values(), reverse=True)[9]
+        assert {pair for pair, n in exact.items() if n > least + error} <= {(r.song, r.artist) for r in top}
+    assert log_reports.approx_top_songs(log.limit(0)).count() == 0
