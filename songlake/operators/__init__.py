@@ -13,6 +13,7 @@ from songlake.operators.keys import row_fingerprint
 from songlake.operators.sequence import (
     day_bucket,
     hour_bucket,
+    join_null_safe,
     merge_gaps,
     prefix_sums,
     with_neighbour,
@@ -28,6 +29,7 @@ __all__ = [
     "distinct_rows",
     "first_per_key",
     "hour_bucket",
+    "join_null_safe",
     "merge_gaps",
     "occurrence_counts",
     "prefix_sums",

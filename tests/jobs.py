@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from songlake.analytics import catalog_reports, fact_reports, graph, listening, log_reports, sequences, similarity
+from songlake.analytics import audience, catalog_reports, fact_reports, graph, listening, log_reports, sequences, similarity
 from songlake.plans import star, steps
 from songlake.streaming import log_stream
 
-MODULES = [star, steps, catalog_reports, fact_reports, log_reports, sequences, graph, listening, similarity, log_stream]
+MODULES = [star, steps, catalog_reports, fact_reports, log_reports, sequences, graph, listening, similarity, audience, log_stream]
 
 
 def job(name: str):
