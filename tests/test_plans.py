@@ -7,6 +7,7 @@ import pytest
 
 from songlake.analytics import log_reports, sequences
 from songlake.plans import star
+from songlake.sources.tables import read_inputs
 from songlake.streaming import log_stream
 
 
@@ -45,3 +46,10 @@ def test_ordered_sequences_scan_the_log_once(spark, small_dir, job):
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]
     assert final.count("FileScan") == 1
+
+
+def test_fact_for_monthly_folders_takes_one_shuffle_after_the_join(spark, small_dir):
+    log, song = read_inputs(spark, small_dir)
+    plan = _plan(star.songplays_fact(star.staged_plays(log), star.build_lookup(song), by_time=True))
+    after_join = plan[: plan.index("Join")]
+    assert after_join.count("Exchange") == 1 and "rangepartitioning(start_time" in after_join
