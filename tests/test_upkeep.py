@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from songlake.plans import pipeline, star, upkeep
 from songlake.schemas import LOG_SCHEMA
 from songlake.sinks.parquet import read_back
+from songlake.sources.json_scan import GZIP_INPUT, scan_log_json
 from songlake.sources.tables import read_inputs
 
 TABLES = ("songs", "artists", "users", "songplays", "time")
@@ -132,3 +134,26 @@ def test_half_written_state_is_not_read(spark, small, tmp_path):
     state.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(half))
     pipeline.merge_log_batch(spark, _write(log.where("userId = '1'"), None, str(tmp_path / "b")), out)
     _assert_tables(spark, out, {"users": star.users_dimension(log.where("userId IS NOT NULL"))})
+
+
+def test_compressed_logs_are_loaded_and_cleaned_without_a_shuffle_of_their_lines(spark, small, tmp_path):
+    log, catalog = small
+    root, out = tmp_path / "in", str(tmp_path / "out")
+    catalog.write.json(f"{root}/song_data", compression="gzip")
+    log.repartition(3, "userId").write.json(f"{root}/log_data", compression="gzip")
+    log.where("userId = '1'").coalesce(1).write.mode("append").json(f"{root}/log_data", compression="gzip")  # a file that loses every line
+    lines = {path: gzip.decompress(path.read_bytes()).splitlines() for path in root.rglob("log_data/*.gz")}
+    spark.conf.set(GZIP_INPUT, "true")
+    try:
+        pipeline.refresh_star_schema(spark, str(root), out)
+        _assert_tables(spark, out, _expected(log, catalog))
+        upkeep.erase_users(spark, str(root), out, spark.createDataFrame([("1",)], "userId string"))
+        _assert_tables(spark, out, _expected(log.where("userId IS NULL OR userId != '1'"), catalog))
+        assert scan_log_json(spark, str(root)).count() == log.where("userId IS NULL OR userId != '1'").count()
+    finally:
+        spark.conf.unset(GZIP_INPUT)
+    for path, old in lines.items():
+        content = path.read_bytes()
+        assert (gzip.decompress(content) if content else b"").splitlines() == [line for line in old if json.loads(line).get("userId") != "1"]
+    with pytest.raises(pipeline.EmptyInputError):  # compressed files are read on request only
+        pipeline.refresh_star_schema(spark, str(root), out)
