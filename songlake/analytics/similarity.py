@@ -1,8 +1,10 @@
 """Artists with the most similar listeners, exactly.
 
 The similarity of two artists is the number of listeners they share, divided by the number who
-listened to at least one of them. Counting the pairs of artists within each listener finds it, but
-the busiest listeners play nearly every artist, so their pairs alone would outnumber all others.
+listened to at least one of them. Artists are dealt into blocks, and each two blocks meet in one task,
+which counts the listeners their artists share and keeps the nearest of each artist. So no pair of
+artists leaves its task but these, and a task holds two blocks of bounded size. The busiest listeners
+play nearly every artist, though, so their pairs alone would outnumber all others.
 
 The ``BUSIEST`` listeners therefore form no pairs. Each artist has a bitmap of those among them who
 played it, which adds their share to any pair found through other listeners. Artists that have only
@@ -14,6 +16,11 @@ busiest listeners divided by all its listeners.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +30,9 @@ from songlake.session import checkpoint_root
 from songlake.sources.tables import read_inputs
 
 BUSIEST = 16
+#: The fewest blocks of artists, and the listeners of artists that one holds at most, on average.
+BLOCKS, BLOCK_SIZE = 8, 4_000_000
+PAIR_SCHEMA = "artist_id string, similar_artist_id string, common_listeners long, similarity double"
 
 
 def _likeness(common: Column, one: str, other: str) -> Column:
@@ -59,6 +69,54 @@ def _by_bitmap(artists: DataFrame, found: DataFrame, k: int) -> DataFrame:
     return unsettled.join(listed.drop("rank"), group).where("artist_id != similar_artist_id").select(*columns)
 
 
+def _nearest(k: int) -> Callable[[pa.Table], pa.Table]:
+    """Compares the artists of two blocks (or of one with itself) by the listeners they share."""
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("artist_id")
+        names, block = cell["artist_id"], cell["block"].to_numpy()
+        busy, listeners = cell["busy"].to_numpy(), cell["listeners"].to_numpy()
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(cell["users"]).to_numpy())])
+        known, users = np.unique(pc.list_flatten(cell["users"]).to_numpy(), return_inverse=True)
+        owners = np.repeat(np.arange(len(block)), np.diff(ends))
+        low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
+        found = []
+        for mine, theirs in {(low, high), (high, low)}:
+            other = np.flatnonzero(block[owners] == theirs)
+            other = other[np.argsort(users[other], kind="stable")]
+            first, played = np.searchsorted(users[other], np.arange(len(known) + 1)), owners[other]
+            for artist in np.flatnonzero(block == mine):
+                own = users[ends[artist]:ends[artist + 1]]
+                sizes = first[own + 1] - first[own]
+                at = np.repeat(first[own] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                shared = np.bincount(played[at], minlength=len(block))
+                shared[artist] = 0
+                near = np.flatnonzero(shared)
+                common = shared[near] + np.bitwise_count(busy[near] & busy[artist])
+                similarity = common / (listeners[near] + listeners[artist] - common)
+                if len(near) > k:
+                    kept = similarity >= np.partition(similarity, -k)[-k]
+                    near, common, similarity = near[kept], common[kept], similarity[kept]
+                best = np.lexsort((near, -common, -similarity))[:k]  # places are in the order of ids
+                found.append((np.full(len(best), artist), near[best], common[best], similarity[best]))
+        one, other, common, similarity = (np.concatenate(part) for part in zip(*found)) if found else (np.empty(0, int),) * 3 + (np.empty(0),)
+        columns = [names.take(pa.array(one)), names.take(pa.array(other)), pa.array(common, pa.int64()), pa.array(similarity)]
+        return pa.table(columns, ["artist_id", "similar_artist_id", "common_listeners", "similarity"])
+
+    return compare
+
+
+def _by_blocks(others: DataFrame, artists: DataFrame, k: int) -> DataFrame:
+    """The nearest of each artist in each block, among those it shares a listener of ``others`` with."""
+    numbers = others.select("user_id").distinct().withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    blocks = max(BLOCKS, -(-others.count() // BLOCK_SIZE))
+    lists = others.join(numbers, "user_id").groupBy("artist_id").agg(F.collect_list("number").alias("users"))
+    dealt = lists.join(artists, "artist_id").withColumn("block", F.pmod(F.xxhash64("artist_id"), F.lit(blocks)))
+    met = dealt.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("met"))
+    cells = met.select(F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "block", "artist_id", "busy", "listeners", "users")
+    return cells.groupBy("low", "high").applyInArrow(_nearest(k), PAIR_SCHEMA)
+
+
 def artist_similarity(fact: DataFrame, k: int = 10) -> DataFrame:
     """For each artist, the ``k`` others that share the largest part of its listeners: (artist_id,
     rank, similar_artist_id, common_listeners, similarity). Ties go to more common listeners, then to
@@ -72,14 +130,7 @@ def artist_similarity(fact: DataFrame, k: int = 10) -> DataFrame:
     artists = listens.groupBy("artist_id").agg(F.sum(bit).alias("busy"), F.count("*").alias("listeners")).checkpoint()
 
     others = listens.where(~F.col("user_id").isin(busiest))
-    pairs = others.join(others.select("user_id", F.col("artist_id").alias("similar_artist_id")), "user_id").where("artist_id < similar_artist_id")
-    pairs = pairs.groupBy("artist_id", "similar_artist_id").agg(F.count("*").alias("shared"))
-    theirs = artists.select(F.col("artist_id").alias("similar_artist_id"), F.col("busy").alias("their_busy"), F.col("listeners").alias("their_listeners"))
-    common = F.col("shared") + F.bit_count(F.col("busy").bitwiseAND(F.col("their_busy")))
-    pairs = pairs.join(artists, "artist_id").join(theirs, "similar_artist_id").withColumn("common_listeners", common)
-    ends = [F.struct(F.col(a).alias("artist_id"), F.col(b).alias("similar_artist_id")) for a, b in (("artist_id", "similar_artist_id"), ("similar_artist_id", "artist_id"))]
-    scored = pairs.select(F.explode(F.array(*ends)).alias("pair"), "common_listeners", _likeness(F.col("common_listeners"), "listeners", "their_listeners").alias("similarity"))
-    found = _first(scored.select("pair.*", "common_listeners", "similarity"), ["artist_id"], k).checkpoint()
+    found = _first(_by_blocks(others, artists, k), ["artist_id"], k).checkpoint()
 
     every = found.drop("rank").union(_by_bitmap(artists, found, k))
     # A pair found both ways has its true value where it is greater.
