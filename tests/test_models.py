@@ -53,6 +53,17 @@ def test_recommendations_exclude_played_songs(data):
     assert per_user and all(r.n == r.top == r.songs <= 10 for r in per_user)
 
 
+def test_busy_listeners_are_recommended_what_is_left(spark):
+    """Users who played most songs still get all others, and the plan does not repeat the fact's."""
+    plays = [(f"u{u}", f"s{s:02d}") for u in range(6) for s in range(40) if s % 6 == u or (u == 0 and s >= 4)]
+    fact = spark.createDataFrame(plays, "user_id string, song_id string").where("song_id <> 'a song of no catalog'")
+    recs = recommend.song_recommendations(fact)
+    assert "a song of no catalog" not in recs._jdf.queryExecution().toString()
+    found = {(r.user_id, r.song_id) for r in recs.collect()}
+    assert {song for user, song in found if user == "u0"} == {"s01", "s02", "s03"}
+    assert len(found) == 3 + 5 * 10 and not found & set(plays)
+
+
 def test_every_listener_gets_one_segment(data):
     _, fact = data
     segments = clusters.user_taste_clusters(fact).collect()
