@@ -154,11 +154,13 @@ def _users_state(plays: DataFrame) -> DataFrame:
 
 def log_staging(log_raw: DataFrame) -> DataFrame:
     """Every log row with the columns users and songplays need; the builders apply the play
-    filter, which the staged Parquet answers from its column statistics."""
+    filter, which the staged Parquet answers from its column statistics. Rows of one browser and place
+    lie together, as their long texts then take little room in the staged files and in the shuffle that
+    matches plays with the catalog."""
     return log_raw.select(
         "page", "userId", "firstName", "lastName", "gender", "level", "ts", "sessionId", "location",
         "userAgent", "song", "artist", "length",
-    )
+    ).sortWithinPartitions("userAgent", "location", "userId")
 
 
 def build_log_tables(

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from songlake.plans import layout, pipeline, star
+from songlake.schemas import LOG_SCHEMA
 from songlake.sinks.parquet import read_back
 from songlake.sources.tables import read_inputs
 
@@ -138,3 +139,11 @@ def test_incremental_merge_equals_full_rebuild_and_is_idempotent(spark, small, t
     check()
     pipeline.merge_log_batch(spark, batch, out)
     check()
+
+
+def test_staged_log_rows_with_equal_texts_lie_together(spark):
+    rows = [{"userAgent": f"browser {i % 3}", "location": f"town {i % 2}", "userId": str(i), "page": "NextSong"} for i in range(24)]
+    staged = pipeline.log_staging(spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)).collect()
+    assert len(staged) == 24
+    texts = [(r.userAgent, r.location) for r in staged]
+    assert sum(a != b for a, b in zip(texts, texts[1:])) == 5
