@@ -5,7 +5,9 @@ users who never cancel), never the cancellation pages themselves: page shares, l
 intensity, feedback, ads, errors, plan pages and span of activity. Users are split into
 training and held-out sets by a hash of the user id alone. Each row meets its user's cutoff
 in a salted join, aggregation is one grouped pass with partial aggregation, and the model is
-Spark ML's logistic regression, trained distributed.
+Spark ML's logistic regression, trained distributed. The features are kept in the folder
+``spark.checkpoint.dir``, so that the log is joined and grouped once and not in every pass of the
+training.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from songlake.functions import epoch_ms_to_timestamp, is_known_user
 from songlake.operators import salted_join
+from songlake.session import checkpoint_root
 from songlake.sources.tables import read_inputs
 
 CANCEL_PAGES = ["Cancel", "Cancellation Confirmation"]
@@ -81,7 +84,8 @@ def churn_features(log: DataFrame) -> DataFrame:
 def churn_classifier(log: DataFrame, seed: int = 7) -> DataFrame:
     """Churn score in [0, 1] for every logged-in user, from a model trained on the users not
     held out. Columns: userId, label, held_out, churn_score."""
-    feats = churn_features(log).withColumn("held_out", held_out())
+    checkpoint_root(log.sparkSession)
+    feats = churn_features(log).withColumn("held_out", held_out()).checkpoint()
     names = [c for c in feats.columns if c not in ("userId", "label", "held_out")]
     pipeline = Pipeline(
         stages=[

@@ -34,6 +34,12 @@ def test_churn_scores(data):
     assert _auc(rows) >= 0.75
 
 
+def test_churn_scores_do_not_read_the_log_again(data):
+    log, _ = data
+    plan = churn.churn_classifier(log)._jdf.queryExecution().toString()
+    assert "listen_events" not in plan and "Join" not in plan
+
+
 def test_cancellations_without_a_time_count(spark):
     rows = [("1", 1000, "NextSong"), ("1", None, "Cancellation Confirmation"), ("2", None, "Cancellation Confirmation"),
             ("3", None, "Home"), ("4", 1000, "Home"), ("4", None, "Home")]
