@@ -4,8 +4,8 @@ Every stream reads new JSON files with the fixed log schema and keeps its progre
 checkpoint, so a stopped stream resumes where it left off. Sinks are written with
 ``foreachBatch`` and made idempotent, because a micro-batch may run again after a failure:
 
-* the songplays fact appends only tuples it does not hold yet (an anti-join against the
-  months the batch touches), so a replayed batch, or copies of a play arriving in different
+* the songplays fact appends only tuples it does not hold yet (they are grouped with those of
+  the months the batch touches), so a replayed batch, or copies of a play arriving in different
   files, never add a row twice;
 * per-hour counts and session pieces are written as one partition per batch id with dynamic
   partition overwrite, so a replay replaces its own partition.
@@ -24,7 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from songlake.functions import epoch_ms_to_timestamp, is_known_user, is_play
 from songlake.operators import merge_gaps
 from songlake.plans import star
-from songlake.schemas import FACT_TUPLE, LOG_SCHEMA, SONGPLAYS_COLUMNS, SONGPLAYS_SCHEMA
+from songlake.plans.pipeline import in_months
+from songlake.schemas import LOG_SCHEMA, SONGPLAYS_COLUMNS, SONGPLAYS_SCHEMA
 from songlake.session import use_utc
 from songlake.sinks.parquet import read_back, write_parquet
 from songlake.sources.json_scan import records, stream_lines
@@ -46,15 +47,6 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) ->
 # --- songplays fact ----------------------------------------------------------------------
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
-    cond = None
-    for c in cols:
-        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, "left_anti")
-
-
 def start_songplays_ingest(
     spark: SparkSession,
     log_dir: str,
@@ -72,18 +64,13 @@ def start_songplays_ingest(
     lookup = star.song_lookup(read_back(spark, catalog_root, "songs"), read_back(spark, catalog_root, "artists"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fact = star.songplays_fact(star.staged_plays(batch), lookup).select(*SONGPLAYS_COLUMNS).persist()
-        months = [(r.year, r.month) for r in fact.select("year", "month").distinct().collect()]
+        plays = star.staged_plays(batch).drop("ts", "length").persist()
+        months = [tuple(r) for r in plays.select(F.year("start_time"), F.month("start_time")).distinct().collect()]
         if months:
-            cond = F.lit(False)
-            for y, m in months:
-                y_ok = F.col("year").isNull() if y is None else F.col("year") == y
-                m_ok = F.col("month").isNull() if m is None else F.col("month") == m
-                cond = cond | (y_ok & m_ok)
-            existing = spark.read.schema(SONGPLAYS_SCHEMA).parquet(fact_path).where(cond)
-            fresh = _null_safe_anti(fact, existing, FACT_TUPLE)
-            write_parquet(fresh, fact_path, ("year", "month"), mode="append")
-        fact.unpersist()
+            existing = spark.read.schema(SONGPLAYS_SCHEMA).parquet(fact_path).where(in_months(months))
+            fresh = star.songplays_fact(plays, lookup, by_time=True, known=existing)
+            write_parquet(fresh.select(*SONGPLAYS_COLUMNS), fact_path, ("year", "month"), mode="append", arrange=False)
+        plays.unpersist()
 
     _ensure_table(spark, fact_path)
     return _start(log_stream(spark, log_dir, max_files_per_trigger), handle, checkpoint, available_now)

@@ -65,3 +65,15 @@ def test_plays_per_hour(spark, landed):
 def test_sessions_equal_one_pass(spark, landed):
     log, _, paths = landed
     _same(log_stream.activity_sessions(spark, paths["sessions"]), log_stream.gap_sessions(log))
+
+
+def test_rows_of_an_earlier_part_are_left_out_in_one_shuffle(spark, small_dir):
+    log, catalog = read_inputs(spark, small_dir)
+    log = log.unionByName(log.where("page = 'NextSong'").limit(1).withColumns({"ts": F.lit(None).cast("long"), "location": F.lit(None).cast("string")}))
+    fact = star.build_fact(log, catalog)
+    known = fact.where("session_id % 2 = 0 OR start_time IS NULL").repartition(3).checkpoint()
+    rest = star.songplays_fact(star.staged_plays(log), star.build_lookup(catalog), by_time=True, known=known)
+    _same(rest, fact.where("session_id % 2 != 0 AND start_time IS NOT NULL"))
+    plan = rest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning(start_time") == 1
+    assert "Exchange hashpartitioning(start_time" not in plan
